@@ -62,3 +62,26 @@ def build_features(daily: DataFrame, frame: str = "rows",
         .alias("distinct_locations_7day"),
         "is_anomaly",
     )
+
+
+def frame_comparison(daily: DataFrame, hour_days: int = 30, short_days: int = 7) -> DataFrame:
+    """The three window features under both frame definitions, in one pass.
+
+    Both window sets partition by user_id, so they share one shuffle and no
+    join between two feature tables is needed.
+    """
+    r_hour, r_short = _frames("rows", hour_days, short_days)
+    c_hour, c_short = _frames("calendar", hour_days, short_days)
+    h = F.col("earliest_login_hour").cast("double")
+
+    def locs(w):
+        return F.size(F.array_distinct(F.flatten(F.collect_list("locations").over(w))))
+
+    return daily.select(
+        "user_id", "date", "is_anomaly",
+        circular_hour_distance(h, F.avg("earliest_login_hour").over(r_hour)).alias("hour_dev_rows"),
+        circular_hour_distance(h, F.avg("earliest_login_hour").over(c_hour)).alias("hour_dev_calendar"),
+        F.sum("daily_usb_count").over(r_short).alias("usb_rows"),
+        F.sum("daily_usb_count").over(c_short).alias("usb_calendar"),
+        locs(r_short).alias("locations_rows"),
+        locs(c_short).alias("locations_calendar"))

@@ -30,4 +30,14 @@ REFERENCE_SQL = {
     "busiest_user_days": "busiest_user_days",
     "department_daily_transfer": "department_daily_transfer",
     "transfer_baseline": "transfer_baseline",
+    "user_directory": "user_directory",
+    "search_users": "search_users",
+    "dashboard_counts": "dashboard_counts",
+    "alert_feed": "alert_feed",
+    "alert_counts_by_user": "alert_counts_by_user",
+    "repeated_alerts": "repeated_alerts",
+    "alert_label_agreement": "alert_label_agreement",
+    "unknown_user_requests": "unknown_user_requests",
+    "recent_sessions": "recent_sessions",
+    "frame_disagreement_days": "frame_disagreement_days",
 }

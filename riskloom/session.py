@@ -6,9 +6,11 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "riskloom",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """A session with UTC time, AQE and Arrow on, and the web UI off."""
     b = (SparkSession.builder.master(master).appName(app)
+         .config("spark.driver.memory", driver_memory)
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
          .config("spark.sql.adaptive.enabled", "true")
