@@ -14,3 +14,18 @@ FEATURE_ORDER = (
     "usb_freq_7day",
     "distinct_locations_7day",
 )
+
+
+def _ship_by_value() -> None:
+    """Functions of this package that run on executors are pickled with their code.
+
+    Executors then need no installed copy of the package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

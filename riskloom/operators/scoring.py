@@ -42,36 +42,49 @@ def _any_null(cols) -> Column:
     return cond
 
 
+def network_error_column(layers, inputs: list) -> Column:
+    """Mean squared reconstruction error of a dense network, as one expression.
+
+    The layers are a literal array folded over with `aggregate`: the running
+    activation vector is a lambda variable, so each layer is evaluated once
+    per row and no intermediate column can be inlined (and multiplied) into
+    a later filter or aggregate by the optimizer.
+    """
+    lit_layers = F.array(*[F.struct(
+        F.lit(int(l.n_in)).alias("n_in"), F.lit(int(l.n_out)).alias("n_out"),
+        F.array(*[F.lit(float(w)) for w in l.weights]).alias("w"),
+        F.array(*[F.lit(float(b)) for b in l.bias]).alias("b"),
+        F.lit(l.activation == "relu").alias("relu")) for l in layers])
+    for l in layers:
+        if l.activation not in ("relu", "linear"):
+            raise ValueError(f"unsupported activation {l.activation!r}")
+    x = F.array(*inputs)
+    k = len(inputs)
+
+    def layer_step(h, L):
+        def unit(o):
+            v = L["b"][o] + F.aggregate(F.sequence(F.lit(0), L["n_in"] - 1), F.lit(0.0),
+                                        lambda a, i: a + L["w"][o * L["n_in"] + i] * h[i])
+            return F.when(L["relu"], F.greatest(v, F.lit(0.0))).otherwise(v)
+        return F.transform(F.sequence(F.lit(0), L["n_out"] - 1), unit)
+
+    def error(h):
+        return F.aggregate(F.sequence(F.lit(0), F.lit(k - 1)), F.lit(0.0),
+                           lambda a, i: a + F.pow(h[i] - x[i], 2)) / F.lit(float(k))
+
+    return F.aggregate(lit_layers, x, layer_step, error)
+
+
 def with_autoencoder_raw_score(df: DataFrame, bundle: AutoencoderBundle,
                                out_col: str = "raw_score") -> DataFrame:
     """Mean squared reconstruction error of the scaled feature vector."""
     feats = list(bundle.feature_order)
-    k = len(feats)
-    prefix = "_ae"
-    cols = [f"{prefix}x{i}" for i in range(k)]
-    staged = df.withColumns({
-        cols[i]: (F.col(f).cast("double") - F.lit(float(bundle.scaler_mean[i])))
-        / F.lit(float(bundle.scaler_scale[i]) if bundle.scaler_scale[i] != 0 else 1.0)
-        for i, f in enumerate(feats)})
-    current = cols
-    made = list(cols)
-    for li, layer in enumerate(bundle.layers):
-        outs = {}
-        for o in range(layer.n_out):
-            acc = F.lit(float(layer.bias[o]))
-            for i in range(layer.n_in):
-                acc = acc + F.lit(float(layer.weights[o * layer.n_in + i])) * F.col(current[i])
-            if layer.activation == "relu":
-                acc = F.when(acc > 0, acc).otherwise(F.lit(0.0))
-            elif layer.activation != "linear":
-                raise ValueError(f"unsupported activation {layer.activation!r}")
-            outs[f"{prefix}l{li}_{o}"] = acc
-        staged = staged.withColumns(outs)
-        current = list(outs)
-        made += current
-    err = sum((F.col(current[i]) - F.col(cols[i])) ** 2 for i in range(k)) / F.lit(float(k))
-    raw = F.when(_any_null(feats), F.lit(None).cast("double")).otherwise(err)
-    return staged.withColumn(out_col, raw).drop(*made)
+    scaled = [(F.col(f).cast("double") - F.lit(float(bundle.scaler_mean[i])))
+              / F.lit(float(bundle.scaler_scale[i]) if bundle.scaler_scale[i] != 0 else 1.0)
+              for i, f in enumerate(feats)]
+    raw = F.when(_any_null(feats), F.lit(None).cast("double")).otherwise(
+        network_error_column(bundle.layers, scaled))
+    return df.withColumn(out_col, raw)
 
 
 def _forest_arrays(bundle: ForestBundle):

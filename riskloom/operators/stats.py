@@ -15,15 +15,23 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.sources.tables import ensure_checkpoint_dir
+
 DEFAULT_BUCKETS = 512
 
 
-def _value_frame(df: DataFrame, value_col: str, group_cols) -> tuple:
+def _value_frame(df: DataFrame, value_col: str, group_cols, extra=()) -> tuple:
+    """The narrow (groups, value) input, checkpointed to the shared folder.
+
+    The passes below read it several times; the checkpoint keeps them from
+    recomputing the (possibly expensive) plan that produced the values.
+    """
     g = list(group_cols) or ["_grp"]
     base = df if group_cols else df.withColumn("_grp", F.lit(0))
     v = F.col(value_col).cast("double")
-    out = base.select(*g, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    return out, g
+    out = base.select(*g, *extra, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    ensure_checkpoint_dir(df.sparkSession)
+    return out.checkpoint(eager=True), g
 
 
 def _bucketed(vals: DataFrame, n_buckets: int) -> DataFrame:
@@ -110,11 +118,7 @@ def roc_auc(df: DataFrame, score_col: str, label_col: str, group_cols=(),
     """
     base = df.where(F.col(label_col).isin(0, 1))
     base = base.withColumn("_pos", (F.col(label_col) == 1).cast("long"))
-    vals, g = _value_frame(base.withColumn("_v0", F.col(score_col)), "_v0", list(group_cols) + ["_pos"])
-    g = list(group_cols) or []
-    if not group_cols:
-        vals = vals.withColumn("_grp", F.lit(0))
-        g = ["_grp"]
+    vals, g = _value_frame(base, score_col, group_cols, extra=["_pos"])
     bucketed = _bucketed(vals, n_buckets)
     per_value = bucketed.groupBy(*g, "_b", "_v").agg(
         F.sum("_pos").alias("_p"), F.sum(1 - F.col("_pos")).alias("_n"))

@@ -40,4 +40,7 @@ REFERENCE_SQL = {
     "unknown_user_requests": "unknown_user_requests",
     "recent_sessions": "recent_sessions",
     "frame_disagreement_days": "frame_disagreement_days",
+    "stratified_split": "stratified_split",
+    "split_contamination": "split_contamination",
+    "standardize_features": "standardize_features",
 }
