@@ -43,3 +43,24 @@ def previous_in_order(df: DataFrame, key: str, order: str, value_cols, prefix: s
         .otherwise(F.col(f"{prefix}{c}")) for c in value_cols})
     has_prev = F.when(F.col("_first_in_bucket"), F.col("_carry").isNotNull()).otherwise(F.lit(True))
     return out.withColumn("_has_prev", has_prev).drop("_ob", "_first_in_bucket", "_carry")
+
+
+def running_sums(df: DataFrame, key: str, order_cols: list, bucket_col: str, value_cols: list,
+                 prefix: str = "cum_") -> DataFrame:
+    """Inclusive running sums of `value_cols` per `key` in `order_cols` order.
+
+    `bucket_col` must be monotone in the order (for example the hour of an
+    arrival time). Sums are taken per (key, bucket) first; a window over that
+    small table gives each bucket its offset, and the running sum inside a
+    bucket is a window partitioned by (key, bucket). A key holding a third of
+    all rows is thus spread over as many tasks as it has buckets.
+    """
+    per_bucket = df.groupBy(key, bucket_col).agg(*[F.sum(c).alias(f"_b_{c}") for c in value_cols])
+    wb = Window.partitionBy(key).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(key, bucket_col, *[
+        F.coalesce(F.sum(f"_b_{c}").over(wb), F.lit(0)).alias(f"_o_{c}") for c in value_cols])
+    w = Window.partitionBy(key, bucket_col).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = df.withColumns({f"_l_{c}": F.sum(c).over(w) for c in value_cols})
+    out = local.join(offsets, [key, bucket_col])
+    return out.withColumns({f"{prefix}{c}": F.col(f"_o_{c}") + F.col(f"_l_{c}") for c in value_cols}) \
+        .drop(*[f"_o_{c}" for c in value_cols], *[f"_l_{c}" for c in value_cols])
