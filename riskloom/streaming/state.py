@@ -1,0 +1,123 @@
+"""Per-user streaming state for scoring sessions in arrival order.
+
+The state of a user is one entry per active day (MB, USB sessions, file
+accesses, outside accesses, earliest login hour, locations). It grows with
+days, not sessions; every day is kept because the transfer baseline covers
+the whole history and a late session can amend any day.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import math
+
+import pandas as pd
+
+from riskloom.operators.features import ZSCORE_EPSILON
+
+HOUR_DAYS = 30
+SHORT_DAYS = 7
+_EPOCH = dt.date(1970, 1, 1)
+
+FEATURE_OUT = ("login_hour_deviation double, data_transfer_zscore double, is_weekend_access int, "
+               "files_outside_role_pct double, usb_freq_7day long, distinct_locations_7day int")
+STATE_SCHEMA = "days string"
+
+
+def _day_int(d) -> int:
+    if isinstance(d, pd.Timestamp):
+        d = d.date()
+    return (d - _EPOCH).days
+
+
+def empty_state() -> dict:
+    return {}
+
+
+def add_session(days: dict, day: int, mb: float, usb: int, has_file: int, outside: int,
+                hour: int, location: str) -> None:
+    e = days.get(day)
+    if e is None:
+        days[day] = [mb, usb, has_file, outside, hour, [location]]
+        return
+    e[0] += mb
+    e[1] += usb
+    e[2] += has_file
+    e[3] += outside
+    e[4] = min(e[4], hour)
+    if location not in e[5]:
+        e[5].append(location)
+
+
+def day_features(days: dict, day: int) -> tuple:
+    """The six calendar-window features of `day` over the current state."""
+    e = days[day]
+    hours = [days[d][4] for d in range(day - HOUR_DAYS + 1, day + 1) if d in days]
+    m = sum(hours) / len(hours)
+    dev = abs(e[4] - m)
+    dev = min(dev, 24.0 - dev)
+    vals = [v[0] for v in days.values()]
+    n = len(vals)
+    if n >= 2:
+        mean = sum(vals) / n
+        sd = math.sqrt(sum((v - mean) ** 2 for v in vals) / (n - 1))
+        z = (e[0] - mean) / (sd + ZSCORE_EPSILON)
+    else:
+        z = None
+    weekday = (dt.date.fromordinal(_EPOCH.toordinal() + day).weekday())
+    ratio = (e[3] / e[2]) if e[2] else 0.0
+    usb = 0
+    locs = set()
+    for d in range(day - SHORT_DAYS + 1, day + 1):
+        if d in days:
+            usb += days[d][1]
+            locs.update(days[d][5])
+    return (float(dev), z, int(weekday >= 5), float(ratio), int(usb), len(locs))
+
+
+def score_in_order(id_col: str, order_cols: list, carry_cols: list, history_col: str | None = None):
+    """A function for applyInPandasWithState scoring each row against the state so far.
+
+    Rows of one user are processed sorted by `order_cols`. When the user has
+    no state yet and `history_col` is given, the state starts from the JSON
+    day list carried in that column (a stream-static join with history).
+    """
+    def fn(key, pdfs, state):
+        if state.exists:
+            days = {int(k): v for k, v in json.loads(state.get[0]).items()}
+        else:
+            days = None
+        batch = pd.concat(list(pdfs), ignore_index=True)
+        batch = batch.sort_values(order_cols, kind="stable")
+        if days is None:
+            days = {}
+            if history_col is not None and len(batch):
+                seed = batch[history_col].iloc[0]
+                if isinstance(seed, str) and seed:
+                    days = {int(k): [v["mb"], v["usb"], v["files"], v["outside"], v["hour"], list(v["locs"])]
+                            for k, v in json.loads(seed).items()}
+        out = []
+        for r in batch.itertuples(index=False):
+            day = _day_int(r.date)
+            add_session(days, day, float(r.data_transferred_mb), int(r.c_usb), int(r.c_file),
+                        int(r.c_out), int(r.c_hour), r.login_location)
+            out.append((getattr(r, id_col), key[0], r.date, *day_features(days, day),
+                        *[getattr(r, c) for c in carry_cols]))
+        state.update((json.dumps(days),))
+        cols = [id_col, "user_id", "date", "login_hour_deviation", "data_transfer_zscore",
+                "is_weekend_access", "files_outside_role_pct", "usb_freq_7day",
+                "distinct_locations_7day", *carry_cols]
+        yield pd.DataFrame(out, columns=cols)
+    return fn
+
+
+def history_column(daily):
+    """Per user, the history days as JSON, built in Spark from the daily profile."""
+    from pyspark.sql import functions as F
+    entry = F.struct(F.unix_date("date").cast("string").alias("key"), F.struct(
+        F.col("daily_data_transfer").alias("mb"), F.col("daily_usb_count").alias("usb"),
+        F.col("total_file_accesses").alias("files"), F.col("outside_file_accesses").alias("outside"),
+        F.col("earliest_login_hour").alias("hour"), F.col("locations").alias("locs")).alias("value"))
+    return daily.groupBy("user_id").agg(
+        F.to_json(F.map_from_entries(F.collect_list(entry))).alias("history"))
