@@ -129,5 +129,5 @@ def roc_auc(df: DataFrame, score_col: str, label_col: str, group_cols=(),
     per_value = per_value.withColumn("_below", F.coalesce(F.sum("_n").over(wv), F.lit(0)))
     j = per_value.join(per_bucket, [*g, "_b"])
     wins = F.col("_p") * (F.col("_before") + F.col("_below") + F.lit(0.5) * F.col("_n"))
-    out = j.groupBy(*g).agg((F.sum(wins) / (F.sum("_p") * F.sum("_n"))).alias("roc_auc"))
+    out = j.groupBy(*g).agg(F.try_divide(F.sum(wins), F.sum("_p") * F.sum("_n")).alias("roc_auc"))
     return out.drop("_grp") if not group_cols else out
