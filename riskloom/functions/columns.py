@@ -39,22 +39,22 @@ def valid_time(col) -> Column:
 
 
 def time_hour(col) -> Column:
-    """Hour of an HH:MM:SS text (the caller has validated it)."""
-    return F.substring(c(col), 1, 2).cast("int")
+    """Hour of an HH:MM:SS text; NULL for text that is not a time."""
+    return F.substring(c(col), 1, 2).try_cast("int")
 
 
 def time_seconds(col) -> Column:
     x = c(col)
-    return (F.substring(x, 1, 2).cast("int") * 3600 + F.substring(x, 4, 2).cast("int") * 60
-            + F.substring(x, 7, 2).cast("int"))
+    return (F.substring(x, 1, 2).try_cast("int") * 3600 + F.substring(x, 4, 2).try_cast("int") * 60
+            + F.substring(x, 7, 2).try_cast("int"))
 
 
 def at_time(date_col, time_col) -> Column:
     """TIMESTAMP_NTZ of a date plus a validated HH:MM:SS time."""
     x = c(time_col)
     return c(date_col).cast("timestamp_ntz") + F.make_dt_interval(
-        F.lit(0), F.substring(x, 1, 2).cast("int"), F.substring(x, 4, 2).cast("int"),
-        F.substring(x, 7, 2).cast("int").cast("decimal(18,6)"))
+        F.lit(0), F.substring(x, 1, 2).try_cast("int"), F.substring(x, 4, 2).try_cast("int"),
+        F.substring(x, 7, 2).try_cast("int").cast("decimal(18,6)"))
 
 
 def weekend_flag(date_col) -> Column:

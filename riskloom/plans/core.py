@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.scoring import score_days
-from riskloom.operators.sessions import quarantined_sessions
+from riskloom.operators.sessions import checked_sessions
 from riskloom.plans import inputs
 from riskloom.sources.schemas import FEATURES
-from riskloom.sources.tables import overwrite_table, stable_work_dir
+from riskloom.sources.tables import overwrite_table, path_exists, stable_work_dir
 
 
 def clean_session_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,10 +19,15 @@ def clean_session_log(spark: SparkSession, data_dir: str) -> DataFrame:
     rule) as tables under the shared work folder and returns the valid table.
     """
     out = stable_work_dir(spark, data_dir, "clean_sessions")
-    log = inputs.session_log(spark, data_dir)
-    overwrite_table(inputs.clean_sessions(log), f"{out}/valid")
-    overwrite_table(quarantined_sessions(log), f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/valid")
+    checked = checked_sessions(inputs.session_log(spark, data_dir))
+    status = F.when(F.col("reject_reason").isNull(), "valid").otherwise("quarantine")
+    # One pass writes both tables: sessions/status=valid and sessions/status=quarantine.
+    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(
+        f"{out}/sessions")
+    valid = f"{out}/sessions/status=valid"
+    if not path_exists(spark, valid):
+        return spark.createDataFrame([], inputs.clean_sessions(inputs.session_log(spark, data_dir)).schema)
+    return spark.read.parquet(valid).drop("reject_reason")
 
 
 def file_owner_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,9 @@ def session_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "session_log")
 
 
-def valid_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_sessions(session_log(spark, data_dir))
+def valid_sessions(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    """Valid sessions; `where` is a row predicate on raw columns, pushed to the scan."""
+    return clean_sessions(session_log(spark, data_dir), where)
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:

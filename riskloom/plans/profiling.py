@@ -15,7 +15,7 @@ from riskloom.plans import inputs
 
 
 def _labelled(spark, data_dir) -> DataFrame:
-    return inputs.valid_sessions(spark, data_dir).where(F.col("is_anomaly").isNotNull())
+    return inputs.valid_sessions(spark, data_dir, F.col("is_anomaly").isNotNull())
 
 
 def session_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def anomaly_rate_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _anomaly_breakdown(spark, data_dir, by: str) -> DataFrame:
-    counts = (inputs.valid_sessions(spark, data_dir).where(F.col("is_anomaly") == 1)
+    counts = (inputs.valid_sessions(spark, data_dir, F.col("is_anomaly") == 1)
               .groupBy(by).agg(F.count(F.lit(1)).alias("anomalous")))
     # `counts` has one row per category value, so the total is a window over a small table.
     return counts.select(by, "anomalous",
@@ -201,8 +201,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _catalogued(spark, data_dir) -> DataFrame:
-    return with_catalog(inputs.valid_sessions(spark, data_dir), inputs.catalog(spark, data_dir)) \
-        .where(F.col("owner_department").isNotNull())
+    files = inputs.valid_sessions(spark, data_dir, F.col("files_accessed").isNotNull())
+    return with_catalog(files, inputs.catalog(spark, data_dir)).where(F.col("owner_department").isNotNull())
 
 
 def outside_access_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,8 +247,7 @@ def new_location_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def night_usb_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid sessions with USB connected and a login from 22:00 to 04:59."""
     h = time_hour("login_time")
-    return (inputs.valid_sessions(spark, data_dir)
-            .where(F.col("usb_connected") & ((h >= 22) | (h <= 4)))
+    return (inputs.valid_sessions(spark, data_dir, F.col("usb_connected") & ((h >= 22) | (h <= 4)))
             .select("session_id", "user_id", "date", "login_time", "data_transferred_mb",
                     "application_used", "is_anomaly"))
 

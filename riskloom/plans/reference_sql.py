@@ -43,4 +43,9 @@ REFERENCE_SQL = {
     "stratified_split": "stratified_split",
     "split_contamination": "split_contamination",
     "standardize_features": "standardize_features",
+    "score_feature_days_autoencoder": "score_feature_days_autoencoder",
+    "daily_tier_counts": "daily_tier_counts",
+    "department_risk_overview": "department_risk_overview",
+    "weekly_user_max_risk": "weekly_user_max_risk",
+    "validate_incoming_sessions": "validate_incoming_sessions",
 }

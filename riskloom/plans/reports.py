@@ -160,7 +160,7 @@ def incident_report(spark: SparkSession, data_dir: str, peak_k: int = 8, session
     peak_days = F.transform("_p", lambda p: F.struct(
         p["date"].alias("date"), p["risk_score"].alias("risk_score"), p["risk_level"].alias("risk_level")))
     ws = Window.partitionBy("user_id").orderBy("date", "login_time", "session_id")
-    anomalous = (inputs.valid_sessions(spark, data_dir).where(F.col("is_anomaly") == 1)
+    anomalous = (inputs.valid_sessions(spark, data_dir, F.col("is_anomaly") == 1)
                  .withColumn("_rn", F.row_number().over(ws)).where(F.col("_rn") <= session_k)
                  .withColumn("file", shorten(F.coalesce("files_accessed", F.lit("No file")), 23, 21))
                  .groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct(
@@ -247,7 +247,7 @@ def approx_top_files(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
     Per-file counts are an aggregate with map-side combining, so they are
     exact at no extra cost; the top-k is a per-partition top-k and a merge.
     """
-    counts = (inputs.valid_sessions(spark, data_dir).where(F.col("files_accessed").isNotNull())
+    counts = (inputs.valid_sessions(spark, data_dir, F.col("files_accessed").isNotNull()).where(F.col("files_accessed").isNotNull())
               .groupBy(F.col("files_accessed").alias("file_name")).agg(F.count(F.lit(1)).alias("accesses")))
     return counts.orderBy(F.desc("accesses"), "file_name").limit(k)
 

@@ -89,7 +89,6 @@ def test_autoencoder_beats_zero_predictor(spark, feats):
     fit = ae.fit_autoencoder(normal, work, epochs=70, n_seeds=2)
     rows = spark.read.parquet(f"{work}/autoencoder_rows").where("_val")
     xcols = [f"x{i}" for i in range(6)]
-    zero = rows.select(sum(F.col(c) ** 2 for c in xcols) / 6).agg(F.avg(F.col(rows.columns[0]) * 0 + 1)).first()
+    # The error of always predicting zero is the mean squared scaled value.
     mean_sq = rows.agg(F.avg(sum(F.col(c) ** 2 for c in xcols) / 6)).first()[0]
-    assert zero is not None
     assert fit["validation_error"] < mean_sq
