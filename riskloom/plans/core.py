@@ -72,14 +72,14 @@ def top_transfer_zscore_days(spark: SparkSession, data_dir: str, k: int = 20) ->
                       "distinct_locations_7day", "is_anomaly")
 
 
-def _score_with(spark: SparkSession, data_dir: str, bundle_id: int) -> DataFrame:
+def _score_with(spark: SparkSession, data_dir: str, bundle_id: int, user_id=None) -> DataFrame:
     bundle = inputs.saved_bundle(spark, data_dir, bundle_id)
-    return score_days(inputs.features(spark, data_dir), bundle)
+    return score_days(inputs.features(spark, data_dir, user_id=user_id), bundle)
 
 
-def scored_days_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_days_autoencoder(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
     """Feature rows with raw_score, risk_score and risk_level of the saved autoencoder."""
-    return _score_with(spark, data_dir, inputs.AUTOENCODER_BUNDLE)
+    return _score_with(spark, data_dir, inputs.AUTOENCODER_BUNDLE, user_id)
 
 
 def score_feature_days_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ into the scans of whatever job uses it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.operators.features import build_features
 from riskloom.operators.sessions import clean_sessions, daily_profile, file_owner_catalog
@@ -18,25 +19,28 @@ AUTOENCODER_BUNDLE = 1
 FOREST_BUNDLE = 2
 
 
-def session_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "session_log")
+def session_log(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
+    """The session log; `user_id` keeps one user (exact match, pushed to the scan)."""
+    log = read_table(spark, data_dir, "session_log")
+    return log if user_id is None else log.where(F.col("user_id") == F.lit(user_id))
 
 
-def valid_sessions(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+def valid_sessions(spark: SparkSession, data_dir: str, where=None, user_id: str | None = None) -> DataFrame:
     """Valid sessions; `where` is a row predicate on raw columns, pushed to the scan."""
-    return clean_sessions(session_log(spark, data_dir), where)
+    return clean_sessions(session_log(spark, data_dir, user_id), where)
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_owner_catalog(read_table(spark, data_dir, "file_listing"))
 
 
-def profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_profile(valid_sessions(spark, data_dir), catalog(spark, data_dir))
+def profile(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
+    return daily_profile(valid_sessions(spark, data_dir, user_id=user_id), catalog(spark, data_dir))
 
 
-def features(spark: SparkSession, data_dir: str, frame: str = "rows") -> DataFrame:
-    return build_features(profile(spark, data_dir), frame=frame)
+def features(spark: SparkSession, data_dir: str, frame: str = "rows", user_id: str | None = None) -> DataFrame:
+    """Feature table; features are per user, so one user's rows need only their sessions."""
+    return build_features(profile(spark, data_dir, user_id), frame=frame)
 
 
 def saved_bundles(spark: SparkSession, data_dir: str) -> dict:

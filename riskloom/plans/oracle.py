@@ -12,7 +12,7 @@ from functools import lru_cache
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-_PLACEHOLDER = re.compile(r"\{([a-z_0-9]+)\}")
+_PLACEHOLDER = re.compile(r"\{([a-z_][a-z_0-9]*)\}")
 
 
 @lru_cache(maxsize=None)

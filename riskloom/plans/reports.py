@@ -117,17 +117,18 @@ def recent_sessions(spark: SparkSession, data_dir: str, k: int = 15) -> DataFram
                     "data_transferred_mb"))
 
 
-def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_activity(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
     """Per user: header from the earliest feature day, scored days and sessions in order.
 
     Each side is aggregated per user before the join, so the join is one row
-    against one row per user.
+    against one row per user. `user_id` serves one user; the filter reaches
+    both scans, and an unknown id gives no row.
     """
-    scored = scored_days_autoencoder(spark, data_dir)
+    scored = scored_days_autoencoder(spark, data_dir, user_id)
     days = scored.groupBy("user_id").agg(
         F.min_by(F.struct("name", "department", "role"), F.col("date")).alias("h"),
         F.sort_array(F.collect_list(F.struct("date", "risk_score", "risk_level"))).alias("days"))
-    sess = inputs.valid_sessions(spark, data_dir).groupBy("user_id").agg(
+    sess = inputs.valid_sessions(spark, data_dir, user_id=user_id).groupBy("user_id").agg(
         F.sort_array(F.collect_list(F.struct(
             "date", "login_time", "session_id", "logout_time", "files_accessed",
             "data_transferred_mb", "application_used"))).alias("_s"))
@@ -145,9 +146,10 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce(sessions, empty).alias("sessions")))
 
 
-def incident_report(spark: SparkSession, data_dir: str, peak_k: int = 8, session_k: int = 10) -> DataFrame:
+def incident_report(spark: SparkSession, data_dir: str, peak_k: int = 8, session_k: int = 10,
+                    user_id: str | None = None) -> DataFrame:
     """One report row per user: summary, level, peak-risk days, first anomalous sessions."""
-    scored = scored_days_autoencoder(spark, data_dir)
+    scored = scored_days_autoencoder(spark, data_dir, user_id)
     summary = scored.groupBy("user_id").agg(
         F.max("risk_score").alias("max_score"),
         F.round(F.avg("risk_score"), 2).alias("mean_score"),
@@ -160,7 +162,7 @@ def incident_report(spark: SparkSession, data_dir: str, peak_k: int = 8, session
     peak_days = F.transform("_p", lambda p: F.struct(
         p["date"].alias("date"), p["risk_score"].alias("risk_score"), p["risk_level"].alias("risk_level")))
     ws = Window.partitionBy("user_id").orderBy("date", "login_time", "session_id")
-    anomalous = (inputs.valid_sessions(spark, data_dir, F.col("is_anomaly") == 1)
+    anomalous = (inputs.valid_sessions(spark, data_dir, F.col("is_anomaly") == 1, user_id)
                  .withColumn("_rn", F.row_number().over(ws)).where(F.col("_rn") <= session_k)
                  .withColumn("file", shorten(F.coalesce("files_accessed", F.lit("No file")), 23, 21))
                  .groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct(
