@@ -68,21 +68,45 @@ def loss_and_grads(params: list, X: np.ndarray, activations=ACTIVATIONS):
     return loss, grads
 
 
+def stacked_loss_and_grads(params: list, X: np.ndarray, activations=ACTIVATIONS):
+    """Losses and gradients of K models at once; weights have a leading model axis."""
+    h = np.broadcast_to(X, (params[0].shape[0],) + X.shape)
+    hs, zs = [h], []
+    for li, act in enumerate(activations):
+        z = np.matmul(h, params[2 * li].transpose(0, 2, 1)) + params[2 * li + 1][:, None, :]
+        h = np.maximum(z, 0.0) if act == "relu" else z
+        zs.append(z)
+        hs.append(h)
+    diff = h - X[None]
+    losses = np.mean(diff ** 2, axis=(1, 2))
+    grads = [None] * len(params)
+    d = 2.0 * diff / (X.shape[0] * X.shape[1])
+    for li in range(len(activations) - 1, -1, -1):
+        if activations[li] == "relu":
+            d = d * (zs[li] > 0)
+        grads[2 * li] = np.matmul(d.transpose(0, 2, 1), hs[li])
+        grads[2 * li + 1] = d.sum(axis=1)
+        if li > 0:
+            d = np.matmul(d, params[2 * li])
+    return losses, grads
+
+
 def adam_epochs(params, m, v, t, X, epochs, batch, lr, rng, beta1=0.9, beta2=0.999, eps=1e-7):
-    """Run `epochs` passes of mini-batch Adam over X (rows shuffled each epoch)."""
+    """`epochs` passes of mini-batch Adam over X for K stacked models at once."""
     n = X.shape[0]
     for _ in range(epochs):
         order = rng.permutation(n)
         for start in range(0, n, batch):
             xb = X[order[start:start + batch]]
-            _, g = loss_and_grads(params, xb)
+            _, g = stacked_loss_and_grads(params, xb)
             t += 1
+            c1 = lr * math.sqrt(1 - beta2 ** t) / (1 - beta1 ** t)
             for i in range(len(params)):
-                m[i] = beta1 * m[i] + (1 - beta1) * g[i]
-                v[i] = beta2 * v[i] + (1 - beta2) * g[i] ** 2
-                mhat = m[i] / (1 - beta1 ** t)
-                vhat = v[i] / (1 - beta2 ** t)
-                params[i] = params[i] - lr * mhat / (np.sqrt(vhat) + eps)
+                m[i] *= beta1
+                m[i] += (1 - beta1) * g[i]
+                v[i] *= beta2
+                v[i] += (1 - beta2) * g[i] * g[i]
+                params[i] -= c1 * m[i] / (np.sqrt(v[i]) + eps * math.sqrt(1 - beta2 ** t))
     return params, m, v, t
 
 
@@ -98,20 +122,29 @@ def _unflatten(vec: np.ndarray, like) -> list:
     return out
 
 
+def _stack(vectors: list, like: list) -> list:
+    per = [_unflatten(np.asarray(v), like) for v in vectors]
+    return [np.stack([p[i] for p in per]) for i in range(len(like))]
+
+
+def _unstack(stacked: list, k: int) -> np.ndarray:
+    return _flatten([a[k] for a in stacked])
+
+
 def _round_fn(state: dict, epochs: int, batch: int, lr: float, seed: int, round_no: int, xcols: list):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         shard = int(pdf["_shard"].iloc[0])
         X = pdf.sort_values("_rid", kind="stable")[xcols].to_numpy(dtype=float)
-        out = []
-        for model, st in state.items():
-            like = init_params(np.random.default_rng(0))
-            params = _unflatten(np.asarray(st["params"]), like)
-            m = _unflatten(np.asarray(st["m"]), like)
-            v = _unflatten(np.asarray(st["v"]), like)
-            rng = np.random.default_rng([seed, model, round_no, shard])
-            params, m, v, t = adam_epochs(params, m, v, int(st["t"]), X, epochs, batch, lr, rng)
-            out.append((model, shard, len(X), _flatten(params).tolist(), _flatten(m).tolist(),
-                        _flatten(v).tolist(), t))
+        models = sorted(state)
+        like = init_params(np.random.default_rng(0))
+        params = _stack([state[k]["params"] for k in models], like)
+        m = _stack([state[k]["m"] for k in models], like)
+        v = _stack([state[k]["v"] for k in models], like)
+        t0 = int(state[models[0]]["t"])
+        rng = np.random.default_rng([seed, round_no, shard])
+        params, m, v, t = adam_epochs(params, m, v, t0, X, epochs, batch, lr, rng)
+        out = [(k, shard, len(X), _unstack(params, j).tolist(), _unstack(m, j).tolist(),
+                _unstack(v, j).tolist(), t) for j, k in enumerate(models)]
         return pd.DataFrame(out, columns=["model", "shard", "rows", "params", "m", "v", "t"])
     return run
 
@@ -127,7 +160,7 @@ def layers_from_params(params: list) -> list:
 
 def fit_autoencoder(scaled: DataFrame, work_dir: str, epochs: int = 70, batch: int = 32,
                     lr: float = 0.001, seed: int = 42, n_seeds: int = 3,
-                    validation_fraction: float = 0.1, epochs_per_round: int = 10,
+                    validation_fraction: float = 0.1, epochs_per_round: int = 14,
                     rows_per_shard: int = ROWS_PER_SHARD, feature_cols=None) -> dict:
     """Train on scaled normal rows; return the best model's layers and its validation error.
 

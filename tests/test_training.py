@@ -63,6 +63,18 @@ def test_autoencoder_gradients():
         assert abs(num - grads[pi][idx]) < 1e-6
 
 
+def test_stacked_gradients_match_single():
+    rng = np.random.default_rng(5)
+    models = [ae.init_params(np.random.default_rng(k)) for k in range(3)]
+    stacked = [np.stack([m[i] for m in models]) for i in range(len(models[0]))]
+    X = rng.normal(size=(8, 6))
+    losses, grads = ae.stacked_loss_and_grads(stacked, X)
+    for k, m in enumerate(models):
+        loss, g = ae.loss_and_grads(m, X)
+        assert abs(losses[k] - loss) < 1e-12
+        assert all(np.allclose(gs[k], gi) for gs, gi in zip(grads, g))
+
+
 def test_train_save_reload(spark, feats):
     work = new_work_dir(spark, "test-train")
     result = train_both(spark, feats, work, epochs=10)
