@@ -86,7 +86,12 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/riskloom/{label}-{uuid.uuid4().hex[:12]}"
 
 
+# Bumped whenever what a job writes to its stable folder changes, so a job never
+# resumes from state or output written by an older layout.
+LAYOUT_VERSION = 2
+
+
 def stable_work_dir(spark: SparkSession, data_dir: str, label: str) -> str:
-    """A folder tied to one input folder, so a rerun replaces what it wrote."""
-    key = uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip("/")).hex[:12]
+    """A folder tied to one input folder, so a rerun resumes or replaces what it wrote."""
+    key = uuid.uuid5(uuid.NAMESPACE_URL, f"{data_dir.rstrip('/')}#{LAYOUT_VERSION}").hex[:12]
     return f"{work_root(spark)}/riskloom/{label}-{key}"
