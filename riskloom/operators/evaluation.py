@@ -9,6 +9,7 @@ from riskloom import FEATURE_ORDER
 from riskloom.functions.columns import calibrated_risk
 from riskloom.operators.scoring import with_raw_score
 from riskloom.operators.stats import exact_quantiles, roc_auc
+from riskloom.sources.tables import ensure_checkpoint_dir
 
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
@@ -85,6 +86,9 @@ def calibration_range(raw_scores: DataFrame, raw_col: str = "raw_score",
     """lo: smallest raw score; hi: q-quantile with linear interpolation."""
     keys = list(group_cols) or ["_one"]
     base = raw_scores if group_cols else raw_scores.withColumn("_one", F.lit(1))
+    ensure_checkpoint_dir(raw_scores.sparkSession)
+    # Scores are computed once and reused by both aggregates.
+    base = base.select(*keys, raw_col).checkpoint(eager=True)
     lo = base.groupBy(*keys).agg(F.min(raw_col).alias("lo"))
     hi = exact_quantiles(base, raw_col, [q], keys, names=["hi"])
     out = lo.join(hi, keys)
@@ -98,7 +102,10 @@ def holdout_metrics(test_scores: DataFrame, contamination: float, lo: float, hi:
     Risk is capped at 100 but not floored, as in evaluation. Each metric is 0
     when its denominator is 0.
     """
-    risk = test_scores.withColumn("risk", calibrated_risk(raw_col, lo, hi, clamp_low=False))
+    ensure_checkpoint_dir(test_scores.sparkSession)
+    # Risks are computed once; threshold, confusion counts and AUC all read them.
+    risk = test_scores.select(calibrated_risk(raw_col, lo, hi, clamp_low=False).alias("risk"),
+                              "is_anomaly").checkpoint(eager=True)
     # The threshold is a one-row result, inlined as a scalar subquery.
     thr = exact_quantiles(risk, "risk", [1.0 - contamination], names=["threshold"]).select("threshold").scalar()
     pred = risk.withColumn("threshold", thr).withColumn("pred", F.col("risk") >= F.col("threshold"))
