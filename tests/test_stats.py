@@ -35,3 +35,17 @@ def test_auc_brute_force(spark, pairs):
         assert not got or got[0].roc_auc is None
     else:
         assert abs(got[0].roc_auc - _auc(s, y)) < 1e-12
+
+
+def test_auc_matches_spark_ml_without_ties(spark):
+    # Spark ML's curve-based AUC credits tied scores slightly differently, so the
+    # comparison uses distinct scores; ties are checked against brute force above.
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    rng = np.random.default_rng(11)
+    s = rng.normal(size=400)
+    y = (rng.random(400) < 0.3).astype(int)
+    df = spark.createDataFrame([(float(a), int(b)) for a, b in zip(s, y)], "s double, y int")
+    ours = roc_auc(df, "s", "y").first().roc_auc
+    ml = BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="y", numBins=0).evaluate(
+        df.withColumn("y", df.y.cast("double")))
+    assert abs(ours - ml) < 1e-9 and abs(ours - _auc(s, y)) < 1e-12
