@@ -1,6 +1,7 @@
 """Which reference statement states the result of which job."""
 
 REFERENCE_SQL = {
+    "clean_session_log": "valid_sessions",
     "file_owner_catalog": "file_owner_catalog",
     "daily_profile": "daily_profile",
     "build_feature_table": "feature_table",

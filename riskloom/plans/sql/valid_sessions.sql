@@ -1,7 +1,8 @@
 -- Valid sessions: one per session_id; date present; HH:MM:SS times; MB present and not negative.
-SELECT * EXCLUDE (files_accessed, file_sensitivity),
+SELECT session_id, user_id, name, department, role, date, login_time, logout_time,
        CASE WHEN files_accessed IS NULL OR files_accessed IN ('', 'None') THEN NULL ELSE files_accessed END AS files_accessed,
        CASE WHEN file_sensitivity IS NULL OR file_sensitivity IN ('', 'None') THEN NULL ELSE file_sensitivity END AS file_sensitivity,
+       data_transferred_mb, usb_connected, login_location, ip_address, application_used, is_anomaly, ingested_at,
        CAST(date AS TIMESTAMP) + CAST(login_time AS INTERVAL) AS login_ts,
        CAST(date AS TIMESTAMP) + CAST(logout_time AS INTERVAL)
          + CASE WHEN logout_time < login_time THEN INTERVAL 1 DAY ELSE INTERVAL 0 DAY END AS logout_ts
