@@ -9,6 +9,7 @@ from riskloom.operators import evaluation as ev
 from riskloom.operators.autoencoder import fit_autoencoder as train_autoencoder
 from riskloom.operators.detector import materialize, scaled_features, train_both
 from riskloom.operators.forest import fit_isolation_forest as grow_forest
+from riskloom.operators.ml import RiskDetector, RiskModel
 from riskloom.operators.scoring import score_days, with_raw_score
 from riskloom.plans import inputs
 from riskloom.sources.bundle import load_bundles, save_bundle
@@ -108,10 +109,13 @@ def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_score_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and select a detector, then score every feature day with the saved bundle."""
-    result = _train(spark, data_dir)
-    bundle = next(iter(load_bundles(spark, result["bundle_dir"]).values()))
-    return score_days(result["features"], bundle).select("user_id", "date", "risk_score", "risk_level")
+    """Train and select a detector, save it, and score every feature day with the reloaded model."""
+    work = new_work_dir(spark, "train-and-score")
+    feats = materialize(inputs.features(spark, data_dir), f"{work}/features")
+    model = RiskDetector(f"{work}/training").fit(feats)
+    model.save_to(spark, f"{work}/bundle")
+    saved = RiskModel.load_from(spark, f"{work}/bundle")
+    return saved.transform(feats).select("user_id", "date", "risk_score", "risk_level")
 
 
 def save_and_reload_detector(spark: SparkSession, data_dir: str) -> DataFrame:

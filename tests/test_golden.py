@@ -1,7 +1,5 @@
-import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 import golden
 from riskloom.functions.columns import calibrated_risk, risk_tier

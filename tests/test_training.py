@@ -104,3 +104,17 @@ def test_autoencoder_beats_zero_predictor(spark, feats):
     # The error of always predicting zero is the mean squared scaled value.
     mean_sq = rows.agg(F.avg(sum(F.col(c) ** 2 for c in xcols) / 6)).first()[0]
     assert fit["validation_error"] < mean_sq
+
+
+def test_estimator_fit_transform_save_load(spark, feats):
+    from riskloom.operators.ml import RiskDetector, RiskModel
+    work = new_work_dir(spark, "test-estimator")
+    model = RiskDetector(f"{work}/train", epochs=5).fit(feats)
+    assert sum(m["selected"] for m in model.metrics) == 1
+    model.save_to(spark, f"{work}/bundle")
+    again = RiskModel.load_from(spark, f"{work}/bundle")
+    a = model.transform(feats).select("user_id", "date", F.col("risk_score").alias("a"), F.col("risk_level").alias("la"))
+    b = again.transform(feats).select("user_id", "date", F.col("risk_score").alias("b"), F.col("risk_level").alias("lb"))
+    j = a.join(b, ["user_id", "date"])
+    assert j.count() == feats.count()
+    assert j.where(~F.col("a").eqNullSafe(F.col("b")) | (F.col("la") != F.col("lb"))).count() == 0
