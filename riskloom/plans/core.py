@@ -83,10 +83,12 @@ def scored_days_autoencoder(spark: SparkSession, data_dir: str, user_id: str | N
 
 
 def score_feature_days_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw reconstruction error, 0-100 risk and tier of every feature day under the saved autoencoder."""
     return scored_days_autoencoder(spark, data_dir).select(
         "user_id", "date", "raw_score", "risk_score", "risk_level")
 
 
 def score_feature_days_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw anomaly score, 0-100 risk and tier of every feature day under the saved isolation forest."""
     return _score_with(spark, data_dir, inputs.FOREST_BUNDLE).select(
         "user_id", "date", "raw_score", "risk_score", "risk_level")

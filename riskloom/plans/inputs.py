@@ -31,10 +31,12 @@ def valid_sessions(spark: SparkSession, data_dir: str, where=None, user_id: str
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File name -> owning department and sensitivity (the latest listing wins)."""
     return file_owner_catalog(read_table(spark, data_dir, "file_listing"))
 
 
 def profile(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
+    """Daily profile of valid sessions; `user_id` restricts it to one user."""
     return daily_profile(valid_sessions(spark, data_dir, user_id=user_id), catalog(spark, data_dir))
 
 
@@ -51,4 +53,5 @@ def saved_bundles(spark: SparkSession, data_dir: str) -> dict:
 
 
 def saved_bundle(spark: SparkSession, data_dir: str, bundle_id: int):
+    """One saved detector bundle by id."""
     return saved_bundles(spark, data_dir)[bundle_id]

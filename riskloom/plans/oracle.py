@@ -17,6 +17,7 @@ _PLACEHOLDER = re.compile(r"\{([a-z_][a-z_0-9]*)\}")
 
 @lru_cache(maxsize=None)
 def raw_sql(name: str) -> str:
+    """The text of one statement file."""
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
@@ -27,4 +28,5 @@ def expand(name: str) -> str:
 
 
 def statement_names() -> list:
+    """Names of all statement files."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

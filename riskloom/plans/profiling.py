@@ -95,6 +95,7 @@ def activity_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def durations(valid: DataFrame) -> DataFrame:
+    """Login hour and session length in minutes of valid sessions."""
     secs = F.unix_micros(F.col("logout_ts").cast("timestamp")) - F.unix_micros(F.col("login_ts").cast("timestamp"))
     return valid.select("session_id", "user_id", "date",
                         time_hour("login_time").alias("login_hour"),
@@ -309,4 +310,5 @@ def transfer_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session log with each session_id once."""
     return dedupe_deliveries(inputs.session_log(spark, data_dir))

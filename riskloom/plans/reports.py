@@ -17,6 +17,7 @@ DEFAULT_SEARCH_TERM = "LIN"
 
 
 def directory(features: DataFrame) -> DataFrame:
+    """Distinct (user_id, name, department, role) combinations."""
     return features.select("user_id", "name", "department", "role").distinct()
 
 
@@ -34,10 +35,12 @@ def search_directory(entries: DataFrame, term: str) -> DataFrame:
 
 
 def search_users(spark: SparkSession, data_dir: str, term: str = DEFAULT_SEARCH_TERM) -> DataFrame:
+    """Directory entries whose id, name or department contains `term`, ignoring case."""
     return search_directory(user_directory(spark, data_dir), term)
 
 
 def alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert log of a data folder (empty when it does not exist)."""
     return read_alerts(spark, table_path(data_dir, "alert_history"))
 
 
@@ -56,6 +59,7 @@ def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_counts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: alert rows, distinct alerted days, NULL-score alerts, latest alert time."""
     return alert_log(spark, data_dir).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("alerts"), F.countDistinct("date").alias("alerted_days"),
         F.count_if(F.col("risk_score").isNull()).alias("null_scores"),
@@ -100,6 +104,7 @@ def unknown_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_deliveries_by(df: DataFrame, key: str) -> DataFrame:
+    """One row per value of `key` (repeats are identical)."""
     return df.dropDuplicates([key])
 
 
@@ -190,6 +195,7 @@ def daily_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_risk_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department: scored days, High days, mean and maximum risk, users with a High day."""
     high = F.col("risk_level") == "High"
     return scored_days_autoencoder(spark, data_dir).groupBy("department").agg(
         F.count(F.lit(1)).alias("days"), F.count_if(high).alias("high_days"),
@@ -231,12 +237,14 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions (exact) and estimated distinct active users per date."""
     return inputs.valid_sessions(spark, data_dir).groupBy("date").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("active_users"))
 
 
 def approx_distinct_locations_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions (exact) and estimated distinct locations and addresses per user."""
     return inputs.valid_sessions(spark, data_dir).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.approx_count_distinct("login_location", DISTINCT_RSD).cast("double").alias("locations"),
@@ -255,6 +263,7 @@ def approx_top_files(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
 
 
 def approx_transfer_quantiles_by_application(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions (exact) and sketch median and 95th percentile of MB per application."""
     q = F.percentile_approx("data_transferred_mb", [0.5, 0.95], QUANTILE_ACCURACY)
     return (inputs.valid_sessions(spark, data_dir).groupBy("application_used")
             .agg(F.count(F.lit(1)).alias("sessions"), q.alias("q"))

@@ -26,10 +26,12 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, anomalous rows and anomaly rate of the train and test splits."""
     return ev.split_contamination(_split(spark, data_dir))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population spread (1.0 when zero) of each feature on the train split."""
     return ev.fit_scaler(_split(spark, data_dir).where(F.col("split") == "train"))
 
 
