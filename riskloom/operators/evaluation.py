@@ -39,6 +39,9 @@ def stratified_split(features: DataFrame, seed: int = SPLIT_SEED,
     ranked. The cut key then splits all rows with one broadcast comparison.
     """
     keyed = usable_days(features).withColumn("_k", split_key(seed)).withColumn("_b", F.substring("_k", 1, 3))
+    # Read three times below; checkpointed once so the feature plan is not recomputed.
+    ensure_checkpoint_dir(features.sparkSession)
+    keyed = keyed.checkpoint(eager=True)
     counts = keyed.groupBy("is_anomaly", "_b").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy("is_anomaly").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     counts = (counts.withColumn("_end", F.sum("_c").over(w))
