@@ -21,16 +21,18 @@ from pyspark.sql import functions as F
 from riskloom.llm.tables import fold, free_name
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
-WORDS = re.compile(r"[^\W\d_]+")
+LETTERS = re.compile(r"[^\W\d_]+")
+#: Splits lower-cased text at every ASCII character that is no letter; the rest is split word by word.
+SPLIT = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20 for b in range(256))
 #: Marks the start of a word in the vocabulary's pieces.
 START = "▁"
 #: A longer word is scored in parts of so many letters.
 PART = 30
-LONGEST_PIECE = 12
+LONGEST_PIECE = 8
 #: Added to every piece's count in every language.
 SMOOTHING = 0.1
 #: Distinct words that a task holds before it turns them into piece counts or forgets them.
-HELD_WORDS = 200_000
+HELD_WORDS = 400_000
 U = np.uint64
 STEP = U(0x9E3779B97F4A7C15)
 
@@ -49,7 +51,7 @@ class Pieces:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         known = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         known = sorted({p for p in known if p.lower() == p and len(p) <= LONGEST_PIECE
-                        and (p == START or WORDS.fullmatch(p.removeprefix(START)))})
+                        and (p == START or LETTERS.fullmatch(p.removeprefix(START)))})
         self.count = len(known) + 1
         keys = np.array([self._key(p) for p in known], U)
         self.ids = np.argsort(keys).astype(np.int32)
@@ -64,73 +66,77 @@ class Pieces:
             h = (h + U(ord(c))) * STEP
         return int(_spread(h)[0])
 
-    def lattice(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The words' lengths, and the piece id (or -1) that starts at each place for each length.
+    def lattice(self, words: list[str]) -> tuple[np.ndarray, list[tuple]]:
+        """The words' lengths, and all places where pieces fit, ordered by where they start.
 
-        The ids have the axes start, length - 1, word.
+        Each entry has a start, an end, the words with a known piece there, and those pieces' ids.
+        The words must come in order of their length.
         """
         size = np.array([len(w) for w in words])
-        longest = int(size.max())
+        longest = int(size[-1])
         flat = np.frombuffer("".join(w.ljust(longest, "\0") for w in words).encode("utf-32-le"), np.uint32)
         letters = np.ascontiguousarray(flat.reshape(len(words), longest).T).astype(U)
-        ids = np.full((longest, min(longest, LONGEST_PIECE), len(words)), -1, np.int32)
+        enough = np.searchsorted(size, np.arange(longest + 2))
+        steps = []
         for start in range(longest):
             h = np.zeros(len(words), U)
-            for n in range(min(LONGEST_PIECE, longest - start)):
-                h = (h + letters[start + n]) * STEP
+            for end in range(start + 1, min(start + LONGEST_PIECE, longest) + 1):
+                first = enough[end]
+                h = (h[-(len(words) - first):] + letters[end - 1, first:]) * STEP
                 key = _spread(h)
-                maybe = np.flatnonzero(self.seen[key >> U(44)] & (start + n < size))
-                at = np.minimum(np.searchsorted(self.keys, key[maybe]), len(self.keys) - 1)
-                hit = self.keys[at] == key[maybe]
-                ids[start, n, maybe[hit]] = self.ids[at[hit]]
-            alone = ids[start, 0]
-            alone[(alone < 0) & (start < size)] = self.count - 1
-        return size, ids
-
-
-def forward(ids: np.ndarray, chance: np.ndarray) -> np.ndarray:
-    """Summed probability of all segmentations up to each place; axes place, word, language.
-
-    chance has a row for each piece and a last row of zeros, which the id -1 finds.
-    """
-    places, lengths, n = ids.shape
-    total = np.zeros((places + 1, n, chance.shape[1]))
+                maybe = np.flatnonzero(self.seen[key >> U(44)])
+                key = key[maybe]
+                at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+                hit = self.keys[at] == key
+                which, ids = maybe[hit] + first, self.ids[at[hit]]
+                if end == start + 1 and len(which) < len(words) - first:
+                    rest = np.setdiff1d(np.arange(first, len(words)), which, assume_unique=True)
+                    which, ids = np.append(which, rest), np.append(ids, np.full(len(rest), self.count - 1, np.int32))
+                if len(which):
+                    steps.append((start, end, which, ids))
+        return size, steps
+
+
+def forward(size: np.ndarray, steps: list[tuple], chance: np.ndarray) -> np.ndarray:
+    """Summed probability of all segmentations up to each place; axes place, word, language."""
+    total = np.zeros((size[-1] + 1, len(size), chance.shape[1]))
     total[0] = 1
-    for start in range(places):
-        for k in range(min(lengths, places - start)):
-            some = np.flatnonzero(ids[start, k] >= 0)
-            total[start + k + 1, some] += total[start, some] * chance[ids[start, k, some]]
+    for start, end, which, ids in steps:
+        total[end, which] += total[start, which] * chance[ids]
     return total
 
 
-def parts(word: str) -> list[str]:
-    """A word with its start mark, in parts of bounded length."""
-    word = START + word
-    return [word[i:i + PART] for i in range(0, len(word), PART)]
+def split_words(text: str | None) -> list[bytes]:
+    return text.lower().encode().translate(SPLIT).split() if text else []
+
+
+def parts(word: bytes) -> list[str]:
+    """The runs of letters in a word with their start marks, in parts of bounded length."""
+    text = word.decode()
+    if len(text) < PART and text.isalpha():
+        return [START + text]
+    runs = LETTERS.findall(text)
+    return [(START + r)[i:i + PART] for r in runs for i in range(0, len(r) + 1, PART)]
 
 
-def expected_counts(pieces: Pieces, words: dict[str, np.ndarray], languages: int) -> np.ndarray:
+def expected_counts(pieces: Pieces, words: dict[bytes, np.ndarray], languages: int) -> np.ndarray:
     """How often each language uses each piece, over all segmentations with equal pieces."""
     out = np.zeros((pieces.count, languages))
-    flat = np.append(np.full(pieces.count, 1e-4), 0)[:, None]
-    todo = [(p, n) for w, n in words.items() for p in parts(w)]
+    flat = np.full((pieces.count, 1), 1e-4)
+    todo = sorted(((p, n) for w, n in words.items() for p in parts(w)), key=lambda x: len(x[0]))
     for i in range(0, len(todo), 8192):
-        size, ids = pieces.lattice([p for p, _ in todo[i:i + 8192]])
+        size, steps = pieces.lattice([p for p, _ in todo[i:i + 8192]])
         weight = np.array([n for _, n in todo[i:i + 8192]])
-        ahead = forward(ids, flat)[:, :, 0]
+        ahead = forward(size, steps, flat)[:, :, 0]
         behind = np.zeros_like(ahead)
         behind[size, np.arange(len(size))] = 1
-        for start in reversed(range(ids.shape[0])):
-            for k in range(min(ids.shape[1], ids.shape[0] - start)):
-                some = np.flatnonzero(ids[start, k] >= 0)
-                behind[start, some] += behind[start + k + 1, some] * 1e-4
-        whole = behind[0]
-        for start in range(ids.shape[0]):
-            for k in range(min(ids.shape[1], ids.shape[0] - start)):
-                some = np.flatnonzero(ids[start, k] >= 0)
-                share = ahead[start, some] * 1e-4 * behind[start + k + 1, some] / whole[some]
-                for lang in range(languages):
-                    out[:, lang] += np.bincount(ids[start, k, some], share * weight[some, lang], pieces.count)
+        for start, end, which, _ in reversed(steps):
+            behind[start, which] += behind[end, which] * 1e-4
+        used = [(ids, which, ahead[start, which] * behind[end, which]) for start, end, which, ids in steps]
+        ids, which, share = (np.concatenate(x) for x in zip(*used, strict=True))
+        share *= 1e-4 / behind[0, which]
+        for lang in range(languages):
+            out[:, lang] += np.bincount(ids, share * weight[which, lang], pieces.count)
     return out
 
 
@@ -140,41 +146,45 @@ class LanguageModel:
     def __init__(self, pieces: Pieces, languages: list[str], documents: np.ndarray, counts: np.ndarray):
         self.pieces, self.languages = pieces, languages
         counts = counts + SMOOTHING
-        self.chance = np.vstack([counts / counts.sum(axis=0), np.zeros(len(languages))])
+        self.chance = counts / counts.sum(axis=0)
         self.prior = np.log(documents / documents.sum()) if len(languages) else documents
-        self.known: dict[str, int] = {}
-        self.rows = np.zeros((0, len(languages)))
+        self.known: dict[bytes, int] = {}
+        self.rows = np.zeros((1, len(languages)))  # the first row is for words without letters
 
     def __getstate__(self):
-        return self.__dict__ | {"known": {}, "rows": self.rows[:0]}
+        return self.__dict__ | {"known": {}, "rows": self.rows[:1]}
 
-    def word_likelihoods(self, words: set[str]) -> None:
+    def word_likelihoods(self, words: set[bytes]) -> None:
         """Make sure that every word's log-likelihoods are held."""
         if len(self.known) > HELD_WORDS:
-            self.known, self.rows = {}, self.rows[:0]
-        new = [w for w in words if w not in self.known]
+            self.known, self.rows = {}, self.rows[:1]
+        new = list(words.difference(self.known))
         cut = [parts(w) for w in new]
+        self.known |= {w: 0 for w, c in zip(new, cut, strict=True) if not c}
+        new, cut = [w for w, c in zip(new, cut, strict=True) if c], [c for c in cut if c]
         todo = [p for c in cut for p in c]
-        found = [np.zeros((0, len(self.languages)))]
+        order = np.argsort(np.fromiter(map(len, todo), np.int64, len(todo)), kind="stable")
+        found = np.zeros((len(todo), len(self.languages)))
         for i in range(0, len(todo), 8192):
-            size, ids = self.pieces.lattice(todo[i:i + 8192])
-            found.append(np.log(forward(ids, self.chance)[size, np.arange(len(size))]))
+            at = order[i:i + 8192]
+            size, steps = self.pieces.lattice([todo[k] for k in at])
+            found[at] = np.log(forward(size, steps, self.chance)[size, np.arange(len(size))])
         if new:
-            first = np.concatenate([[0], np.cumsum([len(c) for c in cut])[:-1]])
-            self.known |= {w: len(self.rows) + i for i, w in enumerate(new)}
-            self.rows = np.concatenate([self.rows, np.add.reduceat(np.concatenate(found), first)])
+            first = np.concatenate([[0], np.cumsum(np.fromiter(map(len, cut), np.int64, len(cut)))[:-1]])
+            self.known.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
+            self.rows = np.concatenate([self.rows, np.add.reduceat(found, first)])
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The likeliest language of each text and its posterior; `und` and 0 without letters."""
-        words = [WORDS.findall(t.lower()) if t else [] for t in texts]
+        words = [split_words(t) for t in texts]
         if self.languages:
             self.word_likelihoods(set().union(*words))
         out = []
         for w in words:
-            if not w or not self.languages:
+            rows = np.fromiter(map(self.known.__getitem__, w), np.int64, len(w)) if self.languages else self.rows[:0]
+            if not rows.any():
                 out.append(("und", 0.0))
                 continue
-            rows = np.fromiter(map(self.known.__getitem__, w), np.int64, len(w))
             score = self.prior + self.rows[rows].sum(axis=0)
             best = int(score.argmax())
             out.append((self.languages[best], float(1 / np.exp(score - score[best]).sum())))
@@ -199,7 +209,7 @@ def fit(docs: DataFrame, vocabulary: str | None = None, lang_col: str = "lang",
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def to_pieces() -> None:
-            words: dict[str, np.ndarray] = {}
+            words: dict[bytes, np.ndarray] = {}
             for lang, c in by_lang.items():
                 for w, n in c.items():
                     words.setdefault(w, np.zeros(len(languages)))[index[lang]] = n
@@ -210,7 +220,7 @@ def fit(docs: DataFrame, vocabulary: str | None = None, lang_col: str = "lang",
         by_lang = {lang: Counter() for lang in languages}
         for frame in frames:
             for lang, text in zip(frame.lang, frame.text, strict=True):
-                by_lang[lang].update(WORDS.findall((text or "").lower()))
+                by_lang[lang].update(split_words(text))
                 if sum(map(len, by_lang.values())) > HELD_WORDS:
                     to_pieces()
         to_pieces()
