@@ -16,6 +16,11 @@ SITE_RULES = """
 VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
        ('allow', 'com', '/fr/'), ('block', 'com', '/de/') AS rules(verdict, host, path)
 """
+#: Words in host names of sites that sell, bet, track or spam.
+BLOCKED_WORDS = """
+VALUES ('ads'), ('adult'), ('bet'), ('bets'), ('betting'), ('casino'), ('pills'), ('poker'), ('porn'), ('spam'),
+       ('tracker'), ('viagra'), ('xxx') AS words(word)
+"""
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +57,9 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The site rule and verdict for every page's URL."""
-    rules = url_rules.site_rules(spark.sql(f"SELECT * FROM {SITE_RULES}"))
+    """The site rule and verdict for every page's URL; without a site rule, blocked words in the host decide."""
+    words = url_rules.word_rules(spark.sql(f"SELECT 'block' AS verdict, word FROM {BLOCKED_WORDS}"))
+    rules = url_rules.site_rules(spark.sql(f"SELECT * FROM {SITE_RULES}")).union(words)
     return url_rules.judge(read(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
 
 

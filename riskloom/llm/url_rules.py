@@ -34,6 +34,13 @@ def site_rules(rules: DataFrame) -> DataFrame:
                         F.filter(F.split(whole, TOKEN), lambda t: t != "").alias("tokens"))
 
 
+def word_rules(words: DataFrame) -> DataFrame:
+    """Rules from the columns verdict and word, on words of the host; they have no name and the lowest rank."""
+    quoted = F.regexp_replace("word", SPECIAL, r"\\$1")
+    return words.select(F.lit(None).cast("string").alias("rule"), "verdict", F.lit(0).alias("rank"),
+                        F.concat(F.lit("^([^/]*[.-])?"), quoted, F.lit("[.-]")).alias("pattern"), F.array("word").alias("tokens"))
+
+
 def split_url(url):
     """Host (A-Z in lower case) and path of a URL column; both empty without `://` or for a null."""
     rest = F.when(F.locate("://", url) > 0, F.substring(url, F.locate("://", url) + 3, F.length(url)))
