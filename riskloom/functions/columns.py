@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A time of day written exactly HH:MM:SS, hour 00-23, minute and second 00-59.
-TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # A calendar date written YYYY-MM-DD (whether the day exists is checked separately).
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A finite decimal number with an optional exponent, sign allowed, after trimming.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Accepted spellings of the USB flag, compared trimmed and lower-cased.
 USB_TRUE = ("true", "1", "yes")
 USB_FALSE = ("false", "0", "no")
@@ -43,12 +43,6 @@ def time_hour(col) -> Column:
     return F.substring(c(col), 1, 2).try_cast("int")
 
 
-def time_seconds(col) -> Column:
-    x = c(col)
-    return (F.substring(x, 1, 2).try_cast("int") * 3600 + F.substring(x, 4, 2).try_cast("int") * 60
-            + F.substring(x, 7, 2).try_cast("int"))
-
-
 def at_time(date_col, time_col) -> Column:
     """TIMESTAMP_NTZ of a date plus a validated HH:MM:SS time."""
     x = c(time_col)
@@ -90,10 +84,10 @@ def risk_tier(score) -> Column:
 def calibrated_risk(raw, lo: float, hi: float, clamp_low: bool = True) -> Column:
     """100 (raw - lo) / (hi - lo), capped at 100 and, when serving, floored at 0.
 
-    NULL stays NULL: `least`/`greatest` skip NULLs, so they are guarded.
+    Equal limits count as one apart. NULL stays NULL: `least`/`greatest` skip NULLs, so they are guarded.
     """
     r = c(raw)
-    scaled = F.lit(100.0) * (r - F.lit(lo)) / F.lit(hi - lo)
+    scaled = F.lit(100.0) * (r - F.lit(lo)) / F.lit(hi - lo or 1.0)
     capped = F.least(scaled, F.lit(100.0))
     if clamp_low:
         capped = F.greatest(capped, F.lit(0.0))

@@ -38,6 +38,8 @@ def _bucketed(vals: DataFrame, n_buckets: int) -> DataFrame:
     probs = [i / n_buckets for i in range(1, n_buckets)]
     row = vals.agg(F.percentile_approx("_v", probs, 20 * n_buckets).alias("s")).first()
     cuts = sorted(set(x for x in (row.s or []) if x is not None))
+    if not cuts:
+        return vals.withColumn("_b", F.lit(0.0))
     splits = [float("-inf")] + cuts + [float("inf")]
     return Bucketizer(splits=splits, inputCol="_v", outputCol="_b").transform(vals)
 
@@ -128,6 +130,6 @@ def roc_auc(df: DataFrame, score_col: str, label_col: str, group_cols=(),
     wv = Window.partitionBy(*g, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     per_value = per_value.withColumn("_below", F.coalesce(F.sum("_n").over(wv), F.lit(0)))
     j = per_value.join(per_bucket, [*g, "_b"])
-    wins = F.col("_p") * (F.col("_before") + F.col("_below") + F.lit(0.5) * F.col("_n"))
-    out = j.groupBy(*g).agg(F.try_divide(F.sum(wins), F.sum("_p") * F.sum("_n")).alias("roc_auc"))
+    wins = F.col("_p").cast("double") * (F.col("_before") + F.col("_below") + F.lit(0.5) * F.col("_n"))
+    out = j.groupBy(*g).agg(F.try_divide(F.sum(wins), F.sum("_p").cast("double") * F.sum("_n")).alias("roc_auc"))
     return out.drop("_grp") if not group_cols else out

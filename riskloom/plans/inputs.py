@@ -45,13 +45,13 @@ def features(spark: SparkSession, data_dir: str, frame: str = "rows", user_id: s
     return build_features(profile(spark, data_dir, user_id), frame=frame)
 
 
-def saved_bundles(spark: SparkSession, data_dir: str) -> dict:
-    """The detector bundles stored beside the data, keyed by bundle_id."""
+def saved_bundles(spark: SparkSession, data_dir: str, bundle_id: int | None = None) -> dict:
+    """The detector bundles stored beside the data (or one of them), keyed by bundle_id."""
     return bundles_from_tables(read_table(spark, data_dir, "detector_bundle"),
                                read_table(spark, data_dir, "ae_layers"),
-                               read_table(spark, data_dir, "forest_nodes"))
+                               read_table(spark, data_dir, "forest_nodes"), bundle_id)
 
 
 def saved_bundle(spark: SparkSession, data_dir: str, bundle_id: int):
     """One saved detector bundle by id."""
-    return saved_bundles(spark, data_dir)[bundle_id]
+    return saved_bundles(spark, data_dir, bundle_id)[bundle_id]

@@ -94,12 +94,12 @@ def activity_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
                     "usb_sessions")
 
 
-def durations(valid: DataFrame) -> DataFrame:
-    """Login hour and session length in minutes of valid sessions."""
+def durations(valid: DataFrame, *more) -> DataFrame:
+    """Login hour and session length in minutes of valid sessions, and further columns."""
     secs = F.unix_micros(F.col("logout_ts").cast("timestamp")) - F.unix_micros(F.col("login_ts").cast("timestamp"))
     return valid.select("session_id", "user_id", "date",
                         time_hour("login_time").alias("login_hour"),
-                        (secs / F.lit(60_000_000.0)).alias("duration_minutes"))
+                        (secs / F.lit(60_000_000.0)).alias("duration_minutes"), *more)
 
 
 def session_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,11 +173,9 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     All 15 pairs are computed in one aggregate pass; a pair with zero variance
     or fewer than two complete rows is NULL rather than an error.
     """
-    v = inputs.valid_sessions(spark, data_dir)
-    d = durations(v).select("session_id", "login_hour", "duration_minutes")
-    s = v.select("session_id", F.col("data_transferred_mb").cast("double").alias("data_transferred_mb"),
-                 F.col("usb_connected").cast("double").alias("usb"),
-                 F.col("is_anomaly").cast("double").alias("is_anomaly")).join(d, "session_id")
+    s = durations(inputs.valid_sessions(spark, data_dir),
+                  F.col("data_transferred_mb").cast("double").alias("data_transferred_mb"),
+                  F.col("usb_connected").cast("double").alias("usb"), F.col("is_anomaly").cast("double").alias("is_anomaly"))
     s = s.withColumn("login_hour", F.col("login_hour").cast("double"))
     names = CORRELATION_VARIABLES
     aggs = []

@@ -53,9 +53,13 @@ def dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce(F.sum("a"), F.lit(0)).cast("long").alias("alerts"))
 
 
-def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged alert, newest first; a missing log is an empty feed."""
-    return alert_log(spark, data_dir).orderBy(F.desc("alert_timestamp"), F.desc_nulls_last("session_id"))
+def alert_feed(spark: SparkSession, data_dir: str, more: DataFrame | None = None) -> DataFrame:
+    """Every logged alert, newest first; a missing log is an empty feed.
+
+    `more` adds alerts logged elsewhere, such as `live.new_alerts`.
+    """
+    alerts = alert_log(spark, data_dir)
+    return (alerts if more is None else alerts.unionByName(more)).orderBy(F.desc("alert_timestamp"), F.desc_nulls_last("session_id"))
 
 
 def alert_counts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,6 +229,8 @@ def frame_disagreement_days(spark: SparkSession, data_dir: str) -> DataFrame:
 # (a tenth of the 1% tolerance), HLL relative standard deviation 1%.
 QUANTILE_ACCURACY = 1_000
 DISTINCT_RSD = 0.01
+# Logarithm of a sketch's registers; below about a tenth of them, values are listed instead.
+LISTED_SETS = 14
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,11 +250,15 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_locations_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions (exact) and estimated distinct locations and addresses per user."""
+    """Sessions (exact) and estimated distinct locations and addresses per user.
+
+    The sketches list small sets, so they are nearly exact and small for most users.
+    """
+    distinct = lambda column: F.hll_sketch_estimate(F.hll_sketch_agg(column, LISTED_SETS)).cast("double")
     return inputs.valid_sessions(spark, data_dir).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.approx_count_distinct("login_location", DISTINCT_RSD).cast("double").alias("locations"),
-        F.approx_count_distinct("ip_address", DISTINCT_RSD).cast("double").alias("ip_addresses"))
+        F.coalesce(distinct("login_location"), F.lit(0.0)).alias("locations"),
+        F.coalesce(distinct("ip_address"), F.lit(0.0)).alias("ip_addresses"))
 
 
 def approx_top_files(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

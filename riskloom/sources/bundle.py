@@ -15,13 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom import FEATURE_ORDER
 from riskloom.sources.schemas import AE_LAYERS, DETECTOR_BUNDLE, FOREST_NODES
 
-# Upper bounds on model tables; larger inputs are not models.
-MAX_LAYER_ROWS = 64
-MAX_NODE_ROWS = 1024 * 1024
-
 
 @dataclass
 class Layer:
@@ -59,32 +54,25 @@ class ForestBundle:
     model_type: str = "isolation_forest"
 
 
-def _bounded_collect(df: DataFrame, limit: int, what: str):
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; not a model table")
-    return rows
-
-
 def bundles_from_tables(bundle_df: DataFrame, layers_df: DataFrame | None,
-                        nodes_df: DataFrame | None) -> dict:
-    """Read every bundle in the tables, keyed by bundle_id."""
+                        nodes_df: DataFrame | None, bundle_id: int | None = None) -> dict:
+    """Read the bundles in the tables, keyed by bundle_id; with an id, only that one.
+
+    Each bundle is read by itself, so others stored beside it cost nothing.
+    """
+    if bundle_id is not None:
+        bundle_df = bundle_df.where(F.col("bundle_id") == bundle_id)
     out = {}
-    for b in _bounded_collect(bundle_df, 64, "detector_bundle"):
+    for b in bundle_df.collect():
         if b.model_type == "autoencoder":
-            layer_rows = _bounded_collect(
-                layers_df.where(F.col("bundle_id") == b.bundle_id).orderBy("layer"),
-                MAX_LAYER_ROWS, "ae_layers")
+            layer_rows = layers_df.where(F.col("bundle_id") == b.bundle_id).orderBy("layer").collect()
             layers = [Layer(r.n_in, r.n_out, list(r.weights), list(r.bias), r.activation)
                       for r in layer_rows]
             out[b.bundle_id] = AutoencoderBundle(
                 b.bundle_id, list(b.feature_order), list(b.scaler_mean), list(b.scaler_scale),
                 b.calib_lo, b.calib_hi, b.contamination, layers, b.trained_at)
         elif b.model_type == "isolation_forest":
-            pdf = (nodes_df.where(F.col("bundle_id") == b.bundle_id)
-                   .drop("bundle_id").limit(MAX_NODE_ROWS + 1).toPandas())
-            if len(pdf) > MAX_NODE_ROWS:
-                raise ValueError("forest_nodes is too large for a forest")
+            pdf = nodes_df.where(F.col("bundle_id") == b.bundle_id).drop("bundle_id").toPandas()
             nodes = {k: pdf[k].to_numpy() for k in pdf.columns}
             out[b.bundle_id] = ForestBundle(
                 b.bundle_id, list(b.feature_order), b.calib_lo, b.calib_hi, b.contamination,
@@ -144,7 +132,3 @@ def save_bundle(spark: SparkSession, bundle, folder: str) -> None:
     head.write.mode("overwrite").parquet(f"{folder}/detector_bundle.parquet")
     layers.write.mode("overwrite").parquet(f"{folder}/ae_layers.parquet")
     nodes.write.mode("overwrite").parquet(f"{folder}/forest_nodes.parquet")
-
-
-def default_feature_order() -> list:
-    return list(FEATURE_ORDER)

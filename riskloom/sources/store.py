@@ -8,6 +8,8 @@ running query is reading.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.schemas import ALERT_LOG, FEATURES, SESSION_LOG
@@ -56,21 +58,34 @@ class VersionedTable:
 
 
 class LiveStore:
+    """Tables that grow by batches; a batch counts, in all tables at once, when it is committed.
+
+    What a stopped run has written stays invisible, so a rerun appends nothing twice.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         self.features = VersionedTable(spark, f"{self.root}/features", FEATURES)
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def begin(self) -> str:
+        """The folder of a new batch."""
+        return f"{self.root}/batches/{uuid.uuid4().hex}"
 
-    def read_or_empty(self, name: str, schema) -> DataFrame:
-        p = self.path(name)
-        if path_exists(self.spark, f"{p}/_SUCCESS"):
-            return self.spark.read.schema(schema).parquet(p)
-        return self.spark.createDataFrame([], schema)
+    def append(self, batch: str, name: str, df: DataFrame) -> DataFrame:
+        """Write rows of one table in a batch and return them as written."""
+        df.write.parquet(f"{batch}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{batch}/{name}")
+
+    def commit(self, batch: str) -> None:
+        fs, path = _fs(self.spark, f"{batch}/COMMITTED")
+        fs.create(path).close()
 
-    def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(name))
+    def read_or_empty(self, name: str, schema) -> DataFrame:
+        """The rows of all committed batches."""
+        batches = [f"{self.root}/batches/{b}" for b in list_dirs(self.spark, f"{self.root}/batches")]
+        paths = [f"{b}/{name}" for b in batches if path_exists(self.spark, f"{b}/COMMITTED")]
+        paths = [p for p in paths if path_exists(self.spark, p)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def appended_sessions(self) -> DataFrame:
         return self.read_or_empty("appended_sessions", SESSION_LOG)

@@ -49,3 +49,15 @@ def test_auc_matches_spark_ml_without_ties(spark):
     ml = BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="y", numBins=0).evaluate(
         df.withColumn("y", df.y.cast("double")))
     assert abs(ours - ml) < 1e-9 and abs(ours - _auc(s, y)) < 1e-12
+
+
+def test_edges_of_statistics_and_calibration(spark):
+    from pyspark.sql import functions as F
+    from riskloom.functions.columns import calibrated_risk
+    from riskloom.operators.stats import exact_quantiles, roc_auc
+    none = spark.createDataFrame([], "g int, v double")
+    assert exact_quantiles(none, "v", [0.5], ["g"]).count() == 0
+    one = spark.createDataFrame([(2.0,)], "raw double")
+    assert one.select(calibrated_risk("raw", 1.0, 1.0)).first()[0] == 100.0
+    pairs = spark.createDataFrame([(1.0, 1), (0.0, 0)], "s double, y int")
+    assert roc_auc(pairs, "s", "y").first().roc_auc == 1.0
