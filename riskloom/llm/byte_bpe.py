@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from riskloom.llm.tables import free_name
+from riskloom.llm.tables import bound_batches, free_name
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -122,6 +122,7 @@ def encode(docs: DataFrame, text_col: str = "text", to: str = "token_ids", ranks
     The ids are those that a byte-level BPE encoder without special tokens gives for the text in
     one go. A null or empty text has no tokens. ranks is the path of a rank file.
     """
+    bound_batches(docs)
     vocabulary = share(docs.sparkSession, ranks)
     docs = docs.drop(to) if to != text_col else docs
     is_long = F.coalesce(F.length(text_col) > chunk, F.lit(False))
@@ -135,6 +136,7 @@ def encode(docs: DataFrame, text_col: str = "text", to: str = "token_ids", ranks
 
 def decode(docs: DataFrame, ids_col: str = "token_ids", to: str = "decoded", ranks: str | None = None) -> DataFrame:
     """Add the bytes that the ids stand for; null ids give no bytes, an unknown id fails."""
+    bound_batches(docs)
     vocabulary = share(docs.sparkSession, ranks)
 
     @F.pandas_udf("binary")

@@ -24,6 +24,18 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+#: Rows that go to Python at once where each of them comes back as large arrays.
+BATCH_ROWS = 1_000
+
+
+def bound_batches(df: DataFrame) -> None:
+    """Make the session send rows to Python in batches of BATCH_ROWS, if it doesn't use smaller ones."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, BATCH_ROWS)
+
+
 #: Labelled rows that a classifier learns from at most; its fit doesn't gain from more.
 TRAINING_ROWS = 20_000
 
