@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from riskloom import FEATURE_ORDER
 from riskloom.functions.columns import calibrated_risk
-from riskloom.operators.scoring import with_raw_score
 from riskloom.operators.stats import exact_quantiles, roc_auc
 from riskloom.sources.tables import ensure_checkpoint_dir
 
@@ -124,6 +123,3 @@ def holdout_metrics(test_scores: DataFrame, contamination: float, lo: float, hi:
     auc = roc_auc(risk, "risk", "is_anomaly").select("roc_auc").scalar()
     return metrics.withColumn("roc_auc", auc)
 
-
-def raw_scores_for(df: DataFrame, bundle) -> DataFrame:
-    return with_raw_score(df, bundle)

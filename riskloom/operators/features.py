@@ -35,18 +35,21 @@ def _frames(frame: str, hour_days: int, short_days: int):
 
 
 def build_features(daily: DataFrame, frame: str = "rows",
-                   hour_days: int = 30, short_days: int = 7) -> DataFrame:
+                   hour_days: int = 30, short_days: int = 7, past_only: bool = False) -> DataFrame:
     """Daily profile -> the 12-column feature table.
 
     login_hour_deviation: circular distance of the day's earliest login hour
     from the mean earliest hour over the last `hour_days` window.
     data_transfer_zscore: (MB - mean) / (sample sd + 1e-5) over all the
-    user's days (NULL with one day). files_outside_role_pct: outside / all
+    user's days (NULL with one day), or with `past_only` over those up to and
+    including the day. files_outside_role_pct: outside / all
     file accesses. usb_freq_7day, distinct_locations_7day: USB sessions and
     distinct locations over the last `short_days` window.
     """
     w_hour, w_short = _frames(frame, hour_days, short_days)
     whole = Window.partitionBy("user_id")
+    if past_only:
+        whole = whole.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     mb = F.col("daily_data_transfer")
     mean_hour = F.avg("earliest_login_hour").over(w_hour)
     zscore = (mb - F.avg(mb).over(whole)) / (F.stddev_samp(mb).over(whole) + F.lit(ZSCORE_EPSILON))

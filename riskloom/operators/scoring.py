@@ -8,8 +8,6 @@ over a broadcast copy of the (bounded) node arrays.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -175,11 +173,3 @@ def score_days(features: DataFrame, bundle, keep_raw: bool = True) -> DataFrame:
            .drop("_risk"))
     return out if keep_raw else out.drop("raw_score")
 
-
-def c_of(n: int) -> float:
-    """c(n) as a Python float."""
-    if n <= 1:
-        return 0.0
-    if n == 2:
-        return 1.0
-    return 2.0 * (math.log(n - 1.0) + EULER_GAMMA) - 2.0 * (n - 1.0) / n

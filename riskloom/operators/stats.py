@@ -34,7 +34,8 @@ def _value_frame(df: DataFrame, value_col: str, group_cols, extra=()) -> tuple:
     return out.checkpoint(eager=True), g
 
 
-def _bucketed(vals: DataFrame, n_buckets: int) -> DataFrame:
+def bucketed(vals: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add `_b`, the number of the range that `_v` falls in; ranges hold about equal numbers of rows."""
     probs = [i / n_buckets for i in range(1, n_buckets)]
     row = vals.agg(F.percentile_approx("_v", probs, 20 * n_buckets).alias("s")).first()
     cuts = sorted(set(x for x in (row.s or []) if x is not None))
@@ -88,8 +89,8 @@ def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=(),
     """
     names = list(names or [f"q{i}" for i in range(len(probs))])
     vals, g = _value_frame(df, value_col, group_cols)
-    bucketed = _bucketed(vals, n_buckets)
-    bounds = _bucket_bounds(bucketed, g)
+    ranged = bucketed(vals, n_buckets)
+    bounds = _bucket_bounds(ranged, g)
     totals = bounds.select(*g, "_n").distinct()
     plist = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"))
                       for i, p in enumerate(probs)])
@@ -97,7 +98,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=(),
         *g, F.col("q.i").alias("_t"), (F.col("q.p") * (F.col("_n") - 1)).alias("_pos"))
     pos = pos.withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
     targets = pos.select(*g, "_t", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_r"))
-    picked = values_at_ranks(bucketed, bounds, targets, g)
+    picked = values_at_ranks(ranged, bounds, targets, g)
     p = pos.alias("p")
     lo_v = picked.alias("a")
     hi_v = picked.alias("b")
@@ -121,8 +122,8 @@ def roc_auc(df: DataFrame, score_col: str, label_col: str, group_cols=(),
     base = df.where(F.col(label_col).isin(0, 1))
     base = base.withColumn("_pos", (F.col(label_col) == 1).cast("long"))
     vals, g = _value_frame(base, score_col, group_cols, extra=["_pos"])
-    bucketed = _bucketed(vals, n_buckets)
-    per_value = bucketed.groupBy(*g, "_b", "_v").agg(
+    ranged = bucketed(vals, n_buckets)
+    per_value = ranged.groupBy(*g, "_b", "_v").agg(
         F.sum("_pos").alias("_p"), F.sum(1 - F.col("_pos")).alias("_n"))
     per_bucket = per_value.groupBy(*g, "_b").agg(F.sum("_n").alias("_bn"))
     wb = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

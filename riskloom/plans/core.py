@@ -6,30 +6,44 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.scoring import score_days
-from riskloom.operators.sessions import checked_sessions
+from riskloom.operators.sessions import checked_sessions, clean_sessions
 from riskloom.plans import inputs
+from riskloom.sources.csv_log import CSV_COLUMNS, read_csv_log
 from riskloom.sources.schemas import FEATURES
 from riskloom.sources.tables import overwrite_table, path_exists, stable_work_dir
 
 
-def clean_session_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid sessions, one per session_id, with parsed login/logout stamps.
-
-    Writes the valid sessions and the quarantined ones (with the first failing
-    rule) as tables under the shared work folder and returns the valid table.
-    """
-    out = stable_work_dir(spark, data_dir, "clean_sessions")
-    checked = checked_sessions(inputs.session_log(spark, data_dir))
+def _store_checked(spark: SparkSession, log: DataFrame, out: str) -> DataFrame:
+    """Write valid and quarantined sessions in one pass and return the valid ones."""
+    checked = checked_sessions(log)
     status = F.when(F.col("reject_reason").isNull(), "valid").otherwise("quarantine")
-    # One pass writes both tables: sessions/status=valid and sessions/status=quarantine.
+    # sessions/status=valid and sessions/status=quarantine
     checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(
         f"{out}/sessions")
     valid = f"{out}/sessions/status=valid"
     if not path_exists(spark, valid):
-        return spark.createDataFrame([], inputs.clean_sessions(inputs.session_log(spark, data_dir)).schema)
+        return spark.createDataFrame([], clean_sessions(log).schema)
     return spark.read.parquet(valid).drop("reject_reason")
 
 
+def clean_session_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid sessions, one per session_id, with parsed login/logout stamps.
+
+    Writes the valid sessions and the quarantined ones (with the first failing
+    rule) as tables under the shared work folder and returns the valid table.
+    """
+    return _store_checked(spark, inputs.session_log(spark, data_dir), stable_work_dir(spark, data_dir, "clean_sessions"))
+
+
+def import_csv_log(spark: SparkSession, path: str) -> DataFrame:
+    """Valid sessions of a CSV log without row keys; a record's position becomes its session_id.
+
+    Valid and quarantined sessions are written as `clean_session_log` does.
+    """
+    valid = _store_checked(spark, read_csv_log(spark, path), stable_work_dir(spark, path, "imported_sessions"))
+    return valid.select("session_id", *CSV_COLUMNS)
+
+
 def file_owner_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One owner department and sensitivity per catalogued file name."""
     return inputs.catalog(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import risk_tier, shorten
+from riskloom.operators.display import FILE_KEEP, FILE_LIMIT, NO_FILE
 from riskloom.operators.features import frame_comparison
 from riskloom.operators.sessions import dedupe_deliveries
 from riskloom.plans import inputs
@@ -155,28 +156,39 @@ def user_activity(spark: SparkSession, data_dir: str, user_id: str | None = None
                     F.coalesce(sessions, empty).alias("sessions")))
 
 
-def incident_report(spark: SparkSession, data_dir: str, peak_k: int = 8, session_k: int = 10,
-                    user_id: str | None = None) -> DataFrame:
-    """One report row per user: summary, level, peak-risk days, first anomalous sessions."""
-    scored = scored_days_autoencoder(spark, data_dir, user_id)
+def risk_summary(scored: DataFrame) -> DataFrame:
+    """Highest and mean score, level and labelled anomalous days of each user."""
     summary = scored.groupBy("user_id").agg(
         F.max("risk_score").alias("max_score"),
         F.round(F.avg("risk_score"), 2).alias("mean_score"),
         F.count_if(F.col("is_anomaly") == 1).alias("labelled_anomalous_days"))
-    summary = summary.withColumn("overall_level", F.upper(risk_tier("max_score")))
-    wp = Window.partitionBy("user_id").orderBy(F.desc_nulls_last("risk_score"), "date")
-    peaks = (scored.withColumn("_rn", F.row_number().over(wp)).where(F.col("_rn") <= peak_k)
-             .groupBy("user_id").agg(F.sort_array(F.collect_list(
-                 F.struct("_rn", "date", "risk_score", "risk_level"))).alias("_p")))
-    peak_days = F.transform("_p", lambda p: F.struct(
+    return summary.withColumn("overall_level", F.upper(risk_tier("max_score")))
+
+
+def peak_days(scored: DataFrame, k: int = 8) -> DataFrame:
+    """The k days of each user with the highest scores, numbered by `_rn`."""
+    w = Window.partitionBy("user_id").orderBy(F.desc_nulls_last("risk_score"), "date")
+    return scored.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
+
+
+def first_anomalous_sessions(anomalous: DataFrame, k: int = 10) -> DataFrame:
+    """The k earliest of each user's sessions, numbered by `_rn`, with `file` as reports show it."""
+    w = Window.partitionBy("user_id").orderBy("date", "login_time", "session_id")
+    return (anomalous.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
+            .withColumn("file", shorten(F.coalesce("files_accessed", F.lit(NO_FILE)), FILE_LIMIT, FILE_KEEP)))
+
+
+def incident_report(spark: SparkSession, data_dir: str, peak_k: int = 8, session_k: int = 10,
+                    user_id: str | None = None) -> DataFrame:
+    """One report row per user: summary, level, peak-risk days, first anomalous sessions."""
+    scored = scored_days_autoencoder(spark, data_dir, user_id)
+    peaks = peak_days(scored, peak_k).groupBy("user_id").agg(F.sort_array(F.collect_list(
+        F.struct("_rn", "date", "risk_score", "risk_level"))).alias("_p"))
+    days = F.transform("_p", lambda p: F.struct(
         p["date"].alias("date"), p["risk_score"].alias("risk_score"), p["risk_level"].alias("risk_level")))
-    ws = Window.partitionBy("user_id").orderBy("date", "login_time", "session_id")
-    anomalous = (inputs.valid_sessions(spark, data_dir, F.col("is_anomaly") == 1, user_id)
-                 .withColumn("_rn", F.row_number().over(ws)).where(F.col("_rn") <= session_k)
-                 .withColumn("file", shorten(F.coalesce("files_accessed", F.lit("No file")), 23, 21))
-                 .groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct(
-                     "_rn", "session_id", "date", "login_time", "file", "data_transferred_mb",
-                     "application_used"))).alias("_a")))
+    labelled = inputs.valid_sessions(spark, data_dir, F.col("is_anomaly") == 1, user_id)
+    anomalous = first_anomalous_sessions(labelled, session_k).groupBy("user_id").agg(F.sort_array(F.collect_list(
+        F.struct("_rn", "session_id", "date", "login_time", "file", "data_transferred_mb", "application_used"))).alias("_a"))
     sessions = F.transform("_a", lambda a: F.struct(
         a["session_id"].alias("session_id"), a["date"].alias("date"),
         a["login_time"].alias("login_time"), a["file"].alias("file"),
@@ -184,9 +196,9 @@ def incident_report(spark: SparkSession, data_dir: str, peak_k: int = 8, session
         a["application_used"].alias("application_used")))
     empty = F.array().cast("array<struct<session_id:bigint,date:date,login_time:string,file:string,"
                            "data_transferred_mb:double,application_used:string>>")
-    return (summary.join(peaks, "user_id", "left").join(anomalous, "user_id", "left")
+    return (risk_summary(scored).join(peaks, "user_id", "left").join(anomalous, "user_id", "left")
             .select("user_id", "max_score", "mean_score", "overall_level", "labelled_anomalous_days",
-                    peak_days.alias("peak_days"), F.coalesce(sessions, empty).alias("anomalous_sessions")))
+                    days.alias("peak_days"), F.coalesce(sessions, empty).alias("anomalous_sessions")))
 
 
 def daily_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,19 +23,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_sessions(spark: SparkSession, path: str) -> DataFrame:
-    """Read a session log stored as Parquet or as CSV with a header row.
-
-    In CSV the text None means a missing value. Rows appended live without
-    a label simply have it NULL.
-    """
-    from riskloom.sources.schemas import SESSION_LOG
-    if path.rstrip("/").endswith(".csv"):
-        return (spark.read.schema(SESSION_LOG).option("header", True).option("nullValue", "None")
-                .option("mode", "PERMISSIVE").csv(path))
-    return spark.read.schema(SESSION_LOG).parquet(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -54,11 +41,6 @@ def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    """Append rows; duplicates are kept, as an append-only log requires."""
-    df.write.mode("append").parquet(path)
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
