@@ -23,6 +23,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """Read a session log with all its columns, stored as Parquet or as CSV with a header row.
+
+    In CSV the text None means a missing value. `csv_log.read_csv_log` reads CSV logs without row keys.
+    """
+    if path.rstrip("/").endswith(".csv"):
+        return spark.read.schema(TABLE_SCHEMAS["session_log"]).option("header", True).option("nullValue", "None").csv(path)
+    return spark.read.schema(TABLE_SCHEMAS["session_log"]).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
