@@ -4,7 +4,9 @@ Equal texts are one node. Each text's five-word shingles weigh by how often the
 and how rare they are in the corpus. Improved consistent weighted sampling draws signatures that
 agree as often as two texts are similar; texts that agree on a band of them meet in a bucket. In
 each bucket, all are compared with the three texts that share the most buckets, so that comparisons
-grow in proportion to a bucket, and links are joined to classes.
+grow in proportion to a bucket, and links are joined to classes. Buckets that still mix classes are
+split by a second band, and texts of different classes are compared in the same way there. Texts
+are fetched only for pairs whose whole signatures agree often enough.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 from pyspark.sql.window import Window
 
 from riskloom.llm.components import components
@@ -25,6 +28,11 @@ SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 16, 3
 #: Texts of each bucket with which all others are compared.
 HUBS = 3
+#: A mixed bucket is split by each of the next bands, so many in turn.
+SPLITS = 3
+#: Draws on which two signatures must agree before their texts are compared. Of pairs with a
+#: similarity of 0.8, which agree on 38 of 48 on average, 1 in 10,000 agrees on fewer.
+AGREEING = 27
 #: Counters of the document frequencies. Shingles share them, so all that are rarer than a text's
 #: shingles divided by this number look equally rare.
 COUNTERS = 1 << 18
@@ -106,9 +114,9 @@ class Sampler:
 
 
 def _buckets(docs: DataFrame, rarity) -> DataFrame:
-    """One row per distinct text: its digest, smallest doc_id, and the buckets it falls in."""
-    @F.pandas_udf("array<long>")
-    def banded(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """One row per distinct text: its digest, smallest doc_id, the buckets it falls in, and one byte of each draw."""
+    @F.pandas_udf("buckets array<long>, signature binary")
+    def banded(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         sampler = Sampler()
         for texts in series:
             texts, out = texts.tolist(), []
@@ -120,12 +128,12 @@ def _buckets(docs: DataFrame, rarity) -> DataFrame:
                     key = np.tile(np.arange(1, BANDS + 1, dtype=U), (len(drawn), 1))
                     for k in range(ROWS):
                         key = mix(key * U(31) + drawn[:, k::ROWS])
-                    keys = iter(key.astype(np.int64))
-                out += [next(keys) if n else None for n in np.diff(offsets)]
-            yield pd.Series(out, dtype=object)
+                    keys = zip(key.astype(np.int64), map(bytes, drawn.astype(np.uint8)), strict=True)
+                out += [next(keys) if n else (None, None) for n in np.diff(offsets)]
+            yield pd.DataFrame(out, columns=["buckets", "signature"])
 
-    return docs.select("doc_id", "node", banded(F.col("text")).alias("buckets")).groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
+    return docs.select("doc_id", "node", banded(F.col("text")).alias("drawn")).groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("drawn").alias("drawn")).select("node", "doc_id", "drawn.*")
 
 
 def _candidates(nodes: DataFrame) -> DataFrame:
@@ -140,6 +148,51 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     return pairs.where("node != hub").distinct()
 
 
+def _split_candidates(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of texts of different classes that share two bands, one of them a hub of that finer bucket.
+
+    Hubs are drawn by hash here, so that each of the buckets that two texts share tries others.
+    """
+    nodes = _with_roots(nodes, roots).select("node", "root", "buckets")
+    mixed = lambda rows: rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    rows = nodes.select("node", "root", F.explode("buckets").alias("bucket"))
+    unsettled = rows.join(mixed(rows).select("bucket"), "bucket", "left_semi").select("node").distinct()
+    both = [F.xxhash64(F.lit(step), F.col("buckets")[k], F.col("buckets")[(k + step) % BANDS])
+            for k in range(BANDS) for step in range(1, SPLITS + 1)]
+    rows = nodes.join(unsettled, "node", "left_semi").select("node", "root", F.explode(F.array(*both)).alias("bucket"))
+    rows = rows.join(mixed(rows).select("bucket"), "bucket", "left_semi")
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("bucket", "node"), "node"))
+    hubs = rows.withColumn("place", place).where(F.col("place") <= HUBS).select(
+        "bucket", F.col("node").alias("hub"), F.col("root").alias("hub_root"))
+    return rows.join(hubs, "bucket").where("root != hub_root").select(
+        F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub")).distinct()
+
+
+def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Texts with the root of their class; a text without links is its own."""
+    roots = roots.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+@F.pandas_udf(BooleanType())
+def _agree(left: pd.Series, right: pd.Series) -> pd.Series:
+    """Whether two signatures agree on at least AGREEING draws."""
+    a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(len(x), BANDS * ROWS) for x in (left, right))
+    return pd.Series((a == b).sum(axis=1) >= AGREEING)
+
+
+def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, similar) -> DataFrame:
+    """The pairs of node and hub whose texts are similar, as a and b."""
+    signed = nodes.select("node", "signature")
+    hubs = signed.select(F.col("node").alias("hub"), F.col("signature").alias("hub_signature"))
+    pairs = pairs.join(signed, "node").join(hubs, "hub").where(_agree("signature", "hub_signature")).select("node", "hub").checkpoint()
+    used = pairs.select("node").union(pairs.select("hub")).distinct().join(nodes.select("node", "doc_id"), "node")
+    found = texts.join(used.where("doc_id is not null"), ["node", "doc_id"]).select("node", "text").checkpoint()
+    hubs = found.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
+    links = pairs.join(found, "node").join(hubs, "hub").where(similar(F.col("text"), F.col("hub_text")))
+    return links.select(F.col("node").alias("a"), F.col("hub").alias("b"))
+
+
 def _similar(rarity, threshold: float):
     @F.pandas_udf("boolean")
     def compare(series: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -179,14 +232,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     texts = docs.where("text is not null")
     rarity = context.broadcast(count_documents(texts))
     nodes = _buckets(texts, rarity).checkpoint()
-    pairs = _candidates(nodes).checkpoint()
-    used = pairs.select("node").union(pairs.select("hub")).distinct().join(nodes.select("node", "doc_id"), "node")
-    found = texts.join(used.where("doc_id is not null"), ["node", "doc_id"]).select("node", "text").checkpoint()
-    hubs = found.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
-    links = pairs.join(found, "node").join(hubs, "hub").where(_similar(rarity, threshold)(F.col("text"), F.col("hub_text")))
-    roots = components(links.select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    classes = nodes.select("node", "doc_id").join(roots.select(F.col("a").alias("node"), F.col("b").alias("root")), "node", "left")
-    classes = classes.withColumn("root", F.coalesce("root", "node"))
+    similar = _similar(rarity, threshold)
+    roots = components(_links(_candidates(nodes), nodes, texts, similar))
+    more = _links(_split_candidates(nodes, roots), nodes, texts, similar)
+    classes = _with_roots(nodes, components(roots.select("a", "b").union(more)))
     names = classes.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     classes = classes.join(names, "root").select("node", "class_id")
     return docs.select("doc_id", "node").join(classes, "node", "left").select(
