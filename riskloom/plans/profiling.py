@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import time_hour
 from riskloom.operators.ordering import previous_in_order
-from riskloom.operators.sessions import (
-    dedupe_deliveries, quarantined_sessions, with_catalog,
-)
+from riskloom.operators.sessions import quarantined_sessions, with_catalog
 from riskloom.operators.stats import exact_quantiles
 from riskloom.plans import inputs
 
@@ -231,16 +229,17 @@ def new_location_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-days with a login location never used on an earlier day.
 
     Computed from each (user, location)'s first day, so the work is linear in
-    the profile and no day carries the user's whole location history.
+    the profile, which is read once, and no day carries the user's whole
+    location history. A day without locations counts as a user's first day too.
     """
     p = inputs.profile(spark, data_dir)
-    first_day = p.groupBy("user_id").agg(F.min("date").alias("_first"))
-    seen = (p.select("user_id", "date", F.explode("locations").alias("loc"))
-            .groupBy("user_id", "loc").agg(F.min("date").alias("date")))
-    new = (seen.join(first_day, "user_id").where(F.col("date") > F.col("_first"))
-           .groupBy("user_id", "date").agg(F.sort_array(F.collect_list("loc")).alias("new_locations")))
-    return new.join(p.select("user_id", "date", "is_anomaly"), ["user_id", "date"]).select(
-        "user_id", "date", "new_locations", "is_anomaly")
+    first_use = (p.select("user_id", "date", "is_anomaly", F.explode_outer("locations").alias("loc"))
+                 .groupBy("user_id", "loc").agg(F.min(F.struct("date", "is_anomaly")).alias("day")))
+    days = (first_use.groupBy("user_id", "day")
+            .agg(F.sort_array(F.collect_list("loc")).alias("new_locations"))
+            .withColumn("first_date", F.min("day.date").over(Window.partitionBy("user_id"))))
+    return days.where((F.col("day.date") > F.col("first_date")) & (F.size("new_locations") > 0)).select(
+        "user_id", "day.date", "new_locations", "day.is_anomaly")
 
 
 def night_usb_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,8 +304,3 @@ def transfer_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("active_days"),
                  F.avg("daily_data_transfer").alias("mean_daily_mb"),
                  F.stddev_samp("daily_data_transfer").alias("sd_daily_mb")))
-
-
-def dedupe_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session log with each session_id once."""
-    return dedupe_deliveries(inputs.session_log(spark, data_dir))

@@ -49,6 +49,7 @@ REFERENCE_SQL = {
     "department_risk_overview": "department_risk_overview",
     "weekly_user_max_risk": "weekly_user_max_risk",
     "validate_incoming_sessions": "validate_incoming_sessions",
+    "user_activity_by_day": "user_activity_by_day",
     "user_risk_timeline": "user_risk_timeline",
     "department_peer_zscore": "department_peer_zscore",
     "concurrent_location_sessions": "concurrent_location_sessions",

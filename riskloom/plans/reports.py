@@ -156,6 +156,20 @@ def user_activity(spark: SparkSession, data_dir: str, user_id: str | None = None
                     F.coalesce(sessions, empty).alias("sessions")))
 
 
+def user_activity_by_day(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
+    """Each user's active days with score, level and the day's sessions in time order.
+
+    The same content as user_activity in pages of one day, so that no row
+    holds a shared account's whole log. `user_id` serves one user.
+    """
+    days = scored_days_autoencoder(spark, data_dir, user_id).select("user_id", "date", "risk_score", "risk_level")
+    sessions = inputs.valid_sessions(spark, data_dir, user_id=user_id).groupBy("user_id", "date").agg(
+        F.sort_array(F.collect_list(F.struct(
+            "login_time", "session_id", "logout_time", "files_accessed",
+            "data_transferred_mb", "application_used"))).alias("sessions"))
+    return days.join(sessions, ["user_id", "date"])
+
+
 def risk_summary(scored: DataFrame) -> DataFrame:
     """Highest and mean score, level and labelled anomalous days of each user."""
     summary = scored.groupBy("user_id").agg(

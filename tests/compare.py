@@ -19,6 +19,8 @@ def duck(data_dir: str):
 
 
 def _norm(v, digits):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
