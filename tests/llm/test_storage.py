@@ -124,6 +124,22 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_finer_buckets_pair_texts_of_different_classes(spark):
+    own = iter(range(1000, 2000))
+
+    def buckets(**shared):
+        return [shared.get(f"b{k}", next(own)) for k in range(near_duplicates.BANDS)]
+
+    nodes = spark.createDataFrame([
+        (b"a", buckets(b3=1, b4=2)), (b"b", buckets(b3=1, b4=2)),  # two bands, two classes
+        (b"c", buckets(b3=1)),  # one band only
+        (b"d", buckets(b8=3, b9=4)), (b"e", buckets(b8=3, b9=4)),  # already one class
+        (b"f", None)], "node binary, buckets array<long>")
+    roots = spark.createDataFrame([(b"e", b"d")], "a binary, b binary")
+    pairs = near_duplicates._split_candidates(nodes, roots).collect()
+    assert [(bytes(p.node), bytes(p.hub)) for p in pairs] == [(b"b", b"a")]
+
+
 def test_signatures_agree_as_often_as_texts_are_similar():
     r = np.random.default_rng(3)
     sampler = near_duplicates.Sampler(512)
