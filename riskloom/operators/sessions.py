@@ -24,8 +24,8 @@ SESSION_RULES = ("date", "login_time", "logout_time", "data_transferred_mb")
 def dedupe_deliveries(log: DataFrame) -> DataFrame:
     """Keep one copy of each session_id (repeated deliveries are identical).
 
-    A hash aggregate on session_id: partial de-duplication runs map-side and
-    the key is unique by design, so no single task gets a hot key.
+    Partial de-duplication runs before the shuffle, and the key is unique by
+    design, so no single task gets a hot key.
     """
     return log.dropDuplicates(["session_id"])
 
