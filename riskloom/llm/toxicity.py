@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ CODES = len(ALPHABET) + 2
 SWAP, KEEP = 1.0, 5.0
 #: Costs of dropping a sign between single letters, and of dropping a repeated letter.
 JOIN, DROP = 0.5, 0.5
+#: Characters after which a search settles what it can; only readings of shorter spans are remembered.
+SETTLE = 64
 #: A document is toxic from this score on.
 THRESHOLD = 0.5
 #: Beginnings of words that count as evidence, by their lengths.
@@ -70,10 +73,15 @@ class CharacterModel:
         self.read: dict[str, str] = {}
 
     def restore_span(self, span: str) -> str:
-        """The likeliest reading of a span, by Viterbi search over the last two characters."""
+        """The likeliest reading of a span, by Viterbi search over the last two characters.
+
+        What all readings still open have in common is settled and set aside, so that the time grows
+        in proportion to the span.
+        """
         if span in self.read:
             return self.read[span]
         spaced = SPACED.fullmatch(span) is not None
+        settled: list[str] = []
         best = {(0, 0): (0.0, "")}
         for i, c in enumerate(span + "  "):
             code = int(CODE[min(ord(c), 0xFFFF)])
@@ -96,10 +104,15 @@ class CharacterModel:
                     if state not in new or s > new[state][0]:
                         new[state] = (s, text + out)
             best = new
-        result = max(best.values())[1][:-2]
+            if i % SETTLE == SETTLE - 1:
+                same = commonprefix([text for _, text in best.values()])
+                settled.append(same)
+                best = {state: (score, text[len(same):]) for state, (score, text) in best.items()}
+        result = "".join([*settled, max(best.values())[1]])[:-2]
         if len(self.read) > 200_000:
             self.read.clear()
-        self.read[span] = result
+        if len(span) <= SETTLE:
+            self.read[span] = result
         return result
 
     def restore(self, text: str) -> str:
@@ -126,11 +139,11 @@ class CharacterModel:
                 continue
             m = SPACED.match(lower, at)
             if m is None:
-                start = max(lower.rfind(" ", done, at), lower.rfind("\n", done, at)) + 1 or done
+                start = at
+                while start > done and not lower[start - 1].isspace():
+                    start -= 1
                 m = TOKEN.match(lower, start)
-            if m is None or m.end() <= at:
-                continue
-            out += [lower[done:m.start()], self.restore_span(m[0]) if len(m[0]) <= 60 else m[0]]
+            out += [lower[done:m.start()], self.restore_span(m[0])]
             done = m.end()
         return "".join([*out, lower[done:]])
 

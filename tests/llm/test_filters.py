@@ -122,6 +122,18 @@ def test_obfuscated_words_are_restored(spark):
         assert model.restore(same) == same
 
 
+def test_long_spans_and_words_behind_any_white_space_are_restored(spark):
+    text = " ".join(["the stupid idiot lost a loser contest in the middle of winter"] * 30)
+    model = toxicity.fit_characters(spark.createDataFrame([(text,)], "text string"))
+    # Made-up obfuscations.
+    sentence = "the stupid idiot lost the contest in the middle of winter"
+    assert model.restore(" ".join(sentence.replace(" ", ""))) == sentence
+    assert model.restore("stu" + "u" * 100_000 + "pid") == "stupid"
+    assert model.restore("winter," * 20_000 + "1d10t") == "winter," * 20_000 + "idiot"
+    for space in "\t\r\u00a0\u2003":
+        assert model.restore(f"the{space}1d10t") == f"the{space}idiot"
+
+
 def test_segmentations_sum_like_brute_force():
     pieces = language.Pieces()
     random_ = np.random.default_rng(0)
