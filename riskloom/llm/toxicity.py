@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.language import split_words
 from riskloom.llm.tables import fold, free_name, training_texts
+from riskloom.sources.tables import ensure_checkpoint_dir
 
 #: What a look-alike character may stand for.
 LOOKS_LIKE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -40,8 +41,8 @@ THRESHOLD = 0.5
 PREFIXES = (4, 5, 6, 7)
 #: Occurrences that a word needs in toxic texts, relative to others, before it says much.
 CAUTION = 4.0
-#: The least log-odds of a word that counts as evidence, and the most words that a model holds.
-EVIDENCE, LEXICON = 1.0, 50_000
+#: The least log-odds of a word that counts as evidence.
+EVIDENCE = 1.0
 
 
 def _code_table() -> np.ndarray:
@@ -247,7 +248,7 @@ def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.3) -> np.ndarray:
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
     """Learn the character model from all texts and the rest from a bounded labelled sample.
 
-    See training_texts for the sample. Without labelled texts every score is one half, and with
+    See training_texts for the sample, which also bounds the clues: all that tell are held. Without labelled texts every score is one half, and with
     one class only, near that class.
     """
     context = docs.sparkSession.sparkContext
@@ -270,12 +271,13 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityMod
     sums = sample.mapInPandas(counted, "clue string, toxic int, n long").groupBy("clue").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic"),
         F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("other"))
-    over = F.col("toxic") * 1.0 / (F.col("other") + F.col("toxic"))
-    rows = sums.where("toxic > 1 or clue = ''").orderBy(F.col("clue") != "", -over * F.log1p("toxic"), "clue").limit(LEXICON).collect()
-    total = rows[0] if rows else None
+    ensure_checkpoint_dir(docs.sparkSession)
+    sums = sums.where("toxic > 1 or clue = ''").checkpoint()
+    total = sums.where("clue = ''").first()
     share = total.toxic / max(total.toxic + total.other, 1) if total else 0.5
     model = ToxicityModel(characters, share, {})
-    model.counts = {r.clue: (r.toxic, r.other) for r in rows[1:] if model.log_odds(r.toxic, r.other) >= EVIDENCE}
+    odds = F.log((F.col("toxic") / model.share + CAUTION) / (F.col("other") / (1 - model.share) + CAUTION))
+    model.counts = {r.clue: (r.toxic, r.other) for r in sums.where((F.col("clue") != "") & (odds >= EVIDENCE)).collect()}
     shared_model = context.broadcast(model)
 
     def evidence(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,5 +1,6 @@
 """Filters and classifiers on small made-up tables with odd rows."""
 
+import itertools
 import random
 import re
 
@@ -134,6 +135,15 @@ def test_long_spans_and_words_behind_any_white_space_are_restored(spark):
         assert model.restore(f"the{space}1d10t") == f"the{space}idiot"
 
 
+def test_many_neutral_words_leave_room_for_telling_ones(spark):
+    neutral = " ".join(map("".join, itertools.product("bcdfghjklm", "aeiou", "bcdfghjklm", "aeiou", "bcdfghjklmn")))
+    # Made-up texts: the neutral words are as frequent in both as all words are.
+    docs = spark.createDataFrame([(1, f"{neutral} " * 10 + "grumblefoo " * 7), (2, neutral)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
+    assert docs.where(fold("doc_id", 5) == 0).count() == 0
+    assert toxicity.fit(docs, labels).counts["grumblefoo "] == (7, 0)
+
+
 def test_segmentations_sum_like_brute_force():
     pieces = language.Pieces()
     random_ = np.random.default_rng(0)
