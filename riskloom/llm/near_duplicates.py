@@ -5,7 +5,8 @@ and how rare they are in the corpus. Improved consistent weighted sampling draws
 agree as often as two texts are similar; texts that agree on a band of them meet in a bucket. In
 each bucket, all are compared with the three texts that share the most buckets, so that comparisons
 grow in proportion to a bucket, and links are joined to classes. Buckets that still mix classes are
-split by a second band, and texts of different classes are compared in the same way there. Texts
+split by a second band, and texts of different classes are compared in the same way there. In
+buckets that are mixed even then, all texts of different classes are compared, block by block. Texts
 are fetched only for pairs whose whole signatures agree often enough.
 """
 
@@ -21,6 +22,7 @@ from pyspark.sql.types import BooleanType
 from pyspark.sql.window import Window
 
 from riskloom.llm.components import components
+from riskloom.llm.tables import bound_batches
 from riskloom.llm.words import mix, shingles, slices, word_hashes
 from riskloom.sources.tables import ensure_checkpoint_dir
 
@@ -30,6 +32,10 @@ BANDS, ROWS = 16, 3
 HUBS = 3
 #: A mixed bucket is split by each of the next bands, so many in turn.
 SPLITS = 3
+#: Texts of a mixed bucket that are compared with as many others at once, about.
+BLOCK = 512
+#: Pairs that a task holds before it passes them on.
+HELD_PAIRS = 100_000
 #: Draws on which two signatures must agree before their texts are compared. Of pairs with a
 #: similarity of 0.8, which agree on 38 of 48 on average, 1 in 10,000 agrees on fewer.
 AGREEING = 27
@@ -168,6 +174,44 @@ def _split_candidates(nodes: DataFrame, roots: DataFrame) -> DataFrame:
         F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub")).distinct()
 
 
+def _remaining_candidates(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """All pairs of texts of different classes that share a bucket and whose signatures agree.
+
+    Each bucket's texts are dealt into blocks, and every two blocks meet in a row of their own, so
+    that the work on a large bucket is spread over tasks and only pairs that agree become rows.
+    """
+    bound_batches(nodes)
+    rows = _with_roots(nodes, roots).select("root", F.concat("node", "root", "signature").alias("text"), F.explode("buckets").alias("bucket"))
+    mixed = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("root").alias("n"))
+    mixed = mixed.where("low != high").select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    rows = rows.join(mixed, "bucket").withColumn("block", F.pmod(F.xxhash64("text"), "blocks")).repartition("bucket", "block")
+    blocks = rows.groupBy("bucket", "block").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.collect_list("text").alias("texts"))
+    others = blocks.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("block", "low", "high", "texts")])
+    met = blocks.join(others, "bucket").where("block <= other_block and least(low, other_low) != greatest(high, other_high)")
+    pairs = met.repartition("bucket", "block", "other_block").select("texts", "other_texts").mapInPandas(_agreeing, "a binary, b binary")
+    return pairs.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("hub")).distinct()
+
+
+def _agreeing(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The nodes of all texts of two blocks that differ in their class and agree in their signatures."""
+    pairs: list[tuple[bytes, bytes]] = []
+    for frame in frames:
+        for texts, others in zip(frame.texts, frame.other_texts, strict=True):
+            a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(len(x), -1) for x in (texts, others))
+            i, j = np.nonzero(_enough(a[:, None, 32:], b[None, :, 32:]))
+            differ = (a[i, 16:32] != b[j, 16:32]).any(axis=1)
+            pairs += [(texts[x][:16], others[y][:16]) for x, y in zip(i[differ], j[differ], strict=True)]
+            if len(pairs) > HELD_PAIRS:
+                yield pd.DataFrame(pairs, columns=["a", "b"])
+                pairs = []
+    yield pd.DataFrame(pairs, columns=["a", "b"])
+
+
+def _enough(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether signatures, along the last axis, agree on at least AGREEING draws."""
+    return np.count_nonzero(a == b, axis=-1) >= AGREEING
+
+
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """Texts with the root of their class; a text without links is its own."""
     roots = roots.select(F.col("a").alias("node"), F.col("b").alias("root"))
@@ -176,9 +220,8 @@ def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 @F.pandas_udf(BooleanType())
 def _agree(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Whether two signatures agree on at least AGREEING draws."""
     a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(len(x), BANDS * ROWS) for x in (left, right))
-    return pd.Series((a == b).sum(axis=1) >= AGREEING)
+    return pd.Series(_enough(a, b))
 
 
 def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, similar) -> DataFrame:
@@ -234,8 +277,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     nodes = _buckets(texts, rarity).checkpoint()
     similar = _similar(rarity, threshold)
     roots = components(_links(_candidates(nodes), nodes, texts, similar))
-    more = _links(_split_candidates(nodes, roots), nodes, texts, similar)
-    classes = _with_roots(nodes, components(roots.select("a", "b").union(more)))
+    for candidates in (_split_candidates, _remaining_candidates):
+        more = _links(candidates(nodes, roots), nodes, texts, similar)
+        roots = components(roots.select("a", "b").union(more))
+    classes = _with_roots(nodes, roots)
     names = classes.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     classes = classes.join(names, "root").select("node", "class_id")
     return docs.select("doc_id", "node").join(classes, "node", "left").select(

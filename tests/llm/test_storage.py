@@ -140,6 +140,19 @@ def test_finer_buckets_pair_texts_of_different_classes(spark):
     assert [(bytes(p.node), bytes(p.hub)) for p in pairs] == [(b"b", b"a")]
 
 
+def test_all_texts_of_a_mixed_bucket_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    r = np.random.default_rng(5)
+    drawn = r.integers(0, 256, (40, near_duplicates.BANDS * near_duplicates.ROWS), dtype=np.uint8)
+    drawn[1::2, :30] = drawn[::2, :30]  # each text agrees with one other
+    names = [bytes([k]) * 16 for k in range(40)]
+    nodes = spark.createDataFrame([(n, [7], bytes(d)) for n, d in zip(names, drawn, strict=True)],
+                                  "node binary, buckets array<long>, signature binary")
+    roots = spark.createDataFrame([(names[1], names[0])], "a binary, b binary")  # already one class
+    pairs = near_duplicates._remaining_candidates(nodes, roots).collect()
+    assert sorted((p.node[0], p.hub[0]) for p in pairs) == [(k + 1, k) for k in range(2, 40, 2)]
+
+
 def test_signatures_agree_as_often_as_texts_are_similar():
     r = np.random.default_rng(3)
     sampler = near_duplicates.Sampler(512)
