@@ -22,7 +22,7 @@ from pyspark.sql.types import BooleanType
 from pyspark.sql.window import Window
 
 from riskloom.llm.components import components
-from riskloom.llm.tables import bound_batches
+from riskloom.llm.tables import bound_batches, free_name
 from riskloom.llm.words import mix, shingles, slices, word_hashes
 from riskloom.sources.tables import ensure_checkpoint_dir
 
@@ -261,18 +261,15 @@ def _similar(rarity, threshold: float):
     return compare
 
 
-def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    """One row per document: doc_id and class_id, the smallest doc_id among its near duplicates.
+def _digest():
+    return F.unhex(F.md5(F.col("text").cast("binary")))
 
-    Equal texts are duplicates, empty ones too. Other texts are linked when their shingles are at
-    least as similar as the threshold; a text of fewer than five words is one shingle, one without
-    words is like its equals only. A document with a null text is alone. A repeated row is repeated
-    in the result, and documents without a doc_id have the class of their text.
-    """
+
+def _text_classes(docs: DataFrame, threshold: float) -> DataFrame:
+    """One row per distinct text: its digest (node), its smallest doc_id and the root of its class."""
     context = docs.sparkSession.sparkContext
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text", F.unhex(F.md5(F.col("text").cast("binary"))).alias("node"))
-    texts = docs.where("text is not null")
+    texts = docs.select("doc_id", "text", _digest().alias("node")).where("text is not null")
     rarity = context.broadcast(count_documents(texts))
     nodes = _buckets(texts, rarity).checkpoint()
     similar = _similar(rarity, threshold)
@@ -280,19 +277,33 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     for candidates in (_split_candidates, _remaining_candidates):
         more = _links(candidates(nodes, roots), nodes, texts, similar)
         roots = components(roots.select("a", "b").union(more))
-    classes = _with_roots(nodes, roots)
+    return _with_roots(nodes, roots).select("node", "doc_id", "root")
+
+
+def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """One row per document: doc_id and class_id, the smallest doc_id among its near duplicates.
+
+    Equal texts are duplicates, empty ones too. Other texts are linked when their shingles are at
+    least as similar as the threshold; a text of fewer than five words is one shingle, one without
+    words is like its equals only. A document with a null text is alone. A repeated row is repeated
+    in the result, and documents without a doc_id have the class of their text.
+    """
+    classes = _text_classes(docs, threshold)
     names = classes.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     classes = classes.join(names, "root").select("node", "class_id")
-    return docs.select("doc_id", "node").join(classes, "node", "left").select(
+    return docs.select("doc_id", _digest().alias("node")).join(classes, "node", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each class of near duplicates, that with the smallest doc_id, unchanged.
 
-    Of rows that repeat that doc_id one stays; rows without a doc_id stay.
+    Rows replace each other only if their texts are similar, also where they share a doc_id. Of rows
+    without a text one stays for each doc_id; rows without a doc_id stay.
     """
-    classes = near_duplicate_classes(docs.select("doc_id", "text"))
-    kept = classes.where("doc_id = class_id").select("doc_id").distinct()
-    first = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi")
-    return first.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null")).select(docs.columns)
+    node = free_name(docs, "node")
+    named = docs.where("doc_id is not null").withColumn(node, _digest())
+    kept = _text_classes(docs, SIMILARITY).where("doc_id is not null").groupBy("root").agg(
+        F.min(F.struct("doc_id", "node")).alias("kept")).select("kept.doc_id", F.col("kept.node").alias(node))
+    first = named.join(kept, ["doc_id", node], "left_semi").unionByName(named.where("text is null"))
+    return first.dropDuplicates(["doc_id", node]).select(docs.columns).unionByName(docs.where("doc_id is null"))

@@ -124,6 +124,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_but_not_a_text_stay(spark):
+    one, two = (" ".join(f"{w}{k}" for k in range(30)) for w in "vw")
+    docs = spark.createDataFrame([(1, one), (1, two), (1, two), (2, one), (3, None), (3, None)], "doc_id long, text string")
+    kept = near_duplicates.keep_one_of_each(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (1, two), (3, None)], key=str)
+
+
 def test_finer_buckets_pair_texts_of_different_classes(spark):
     own = iter(range(1000, 2000))
 
