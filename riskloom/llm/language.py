@@ -28,7 +28,6 @@ SPLIT = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20 for b in range(256))
 START = "▁"
 #: A longer word is scored in parts of so many letters.
 PART = 30
-LONGEST_PIECE = 8
 #: Added to every piece's count in every language.
 SMOOTHING = 0.1
 #: Distinct words that a task holds before it turns them into piece counts or forgets them.
@@ -50,9 +49,10 @@ class Pieces:
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         known = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-        known = sorted({p for p in known if p.lower() == p and len(p) <= LONGEST_PIECE
+        known = sorted({p for p in known if p.lower() == p
                         and (p == START or LETTERS.fullmatch(p.removeprefix(START)))})
         self.count = len(known) + 1
+        self.longest = max(map(len, known))
         keys = np.array([self._key(p) for p in known], U)
         self.ids = np.argsort(keys).astype(np.int32)
         self.keys = keys[self.ids]
@@ -80,7 +80,7 @@ class Pieces:
         steps = []
         for start in range(longest):
             h = np.zeros(len(words), U)
-            for end in range(start + 1, min(start + LONGEST_PIECE, longest) + 1):
+            for end in range(start + 1, min(start + self.longest, longest) + 1):
                 first = enough[end]
                 h = (h[-(len(words) - first):] + letters[end - 1, first:]) * STEP
                 key = _spread(h)

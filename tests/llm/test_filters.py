@@ -160,6 +160,14 @@ def test_segmentations_sum_like_brute_force():
         assert np.isclose(model.rows[model.known[word.encode()], 0], np.log(total(0)))
 
 
+def test_long_pieces_take_part():
+    pieces = language.Pieces()
+    for word in ("international", "government"):
+        text = language.START + word
+        _, steps = pieces.lattice([text])
+        assert (0, len(text)) in [(start, end) for start, end, _, _ in steps]
+
+
 def test_languages(spark):
     r = random.Random(2)
     vocabulary = {"en": "the house with this and where they think", "de": "das haus mit dieser und schön über ich"}
