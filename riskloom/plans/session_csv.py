@@ -1,4 +1,4 @@
-"""The session log as one CSV file, for the job that imports such files."""
+"""The session log as CSV files, for the job that imports such files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,10 @@ from riskloom.sources.tables import new_work_dir, read_table
 
 
 def write_session_csv(log: DataFrame, path: str) -> None:
-    """One record per session, in the order of ids, the label left out where it is unknown."""
+    """One record per session, in the order of ids, the label left out where it is unknown.
+
+    Each file holds a range of ids, and the first begins with the header.
+    """
     def field(c):
         text = F.col(c).cast("string")
         if dict(log.dtypes)[c] == "string":
@@ -19,11 +22,12 @@ def write_session_csv(log: DataFrame, path: str) -> None:
     line = F.concat_ws(",", *[field(c) for c in CSV_COLUMNS[:-1]], F.col(CSV_COLUMNS[-1]).cast("string"))
     rows = log.dropDuplicates(["session_id"]).select("session_id", line.alias("value"))
     header = log.sparkSession.createDataFrame([(None, ",".join(CSV_COLUMNS))], rows.schema)
-    rows.unionByName(header).repartition(1).sortWithinPartitions(F.asc_nulls_first("session_id")).select("value").write.text(path)
+    order = F.asc_nulls_first("session_id")
+    rows.unionByName(header).repartitionByRange(order).sortWithinPartitions(order).select("value").write.text(path)
 
 
 def import_log_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the session log from a CSV file made of it."""
+    """Import the session log from CSV files made of it."""
     path = new_work_dir(spark, "session-csv")
     write_session_csv(read_table(spark, data_dir, "session_log"), path)
     return core.import_csv_log(spark, path)
