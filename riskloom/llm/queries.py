@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import (byte_bpe, decontamination, language, near_duplicates, neighbours, quality, sharding, toxicity,
-                          url_rules, web_archives)
+from riskloom.llm import (byte_bpe, decontamination, language, near_duplicates, neighbours, quality, sharding,
+                          source_divergence, toxicity, url_rules, vector_links, web_archives)
 from riskloom.llm.tables import read
 from riskloom.sources.tables import new_work_dir
 
@@ -76,3 +76,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document."""
     return language.language_report(read(spark, data_dir, "documents"))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the words by which each stands out."""
+    return source_divergence.divergence_report(read(spark, data_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near duplicates of every vector within its label, and which vector of each group to keep."""
+    return vector_links.vector_links(read(spark, data_dir, "embeddings"))
