@@ -2,12 +2,14 @@
 
 Equal texts are one node. Each text's five-word shingles weigh by how often the text repeats them
 and how rare they are in the corpus. Improved consistent weighted sampling draws signatures that
-agree as often as two texts are similar; texts that agree on a band of them meet in a bucket. In
-each bucket, all are compared with the three texts that share the most buckets, so that comparisons
-grow in proportion to a bucket, and links are joined to classes. Buckets that still mix classes are
-split by a second band, and texts of different classes are compared in the same way there. In
-buckets that are mixed even then, all texts of different classes are compared, block by block. Texts
-are fetched only for pairs whose whole signatures agree often enough.
+agree as often as two texts are similar; texts that agree on a band of them meet in a bucket. All
+signatures of a bucket are compared, and texts with enough equal draws form clusters, directly or
+over others. Each cluster's texts are then brought together once, and pairs that aren't of one class
+yet are verified by their weighted Jaccard similarity.
+
+Buckets and clusters are dealt into parts of bounded size. A few texts are in all parts of theirs, so
+that most of a large family becomes one class at once; only texts that are not in the largest class
+then meet all other parts. Tasks return the links that join classes, at most one for each text.
 """
 
 from __future__ import annotations
@@ -18,24 +20,19 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
-from pyspark.sql.window import Window
 
 from riskloom.llm.components import components
-from riskloom.llm.tables import bound_batches, free_name
+from riskloom.llm.tables import free_name
 from riskloom.llm.words import mix, shingles, slices, word_hashes
+from riskloom.operators.joins import bounded_broadcast
 from riskloom.sources.tables import ensure_checkpoint_dir
 
 SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 16, 3
-#: Texts of each bucket with which all others are compared.
-HUBS = 3
-#: A mixed bucket is split by each of the next bands, so many in turn.
-SPLITS = 3
-#: Texts of a mixed bucket that are compared with as many others at once, about.
-BLOCK = 512
-#: Pairs that a task holds before it passes them on.
-HELD_PAIRS = 100_000
+#: Signatures, and texts, that are compared in one task as one part of their bucket or cluster, about.
+SIGNATURES, TEXTS = 4_000, 1_000
+#: Members of a large bucket or cluster that are in all of its parts, about.
+HUBS = 16
 #: Draws on which two signatures must agree before their texts are compared. Of pairs with a
 #: similarity of 0.8, which agree on 38 of 48 on average, 1 in 10,000 agrees on fewer.
 AGREEING = 27
@@ -142,74 +139,139 @@ def _buckets(docs: DataFrame, rarity) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("drawn").alias("drawn")).select("node", "doc_id", "drawn.*")
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs of a text and a hub of one of its buckets: one of the few texts there that share the most buckets."""
-    rows = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = rows.join(rows.groupBy("bucket").agg(F.count("node").alias("n")).where("n > 1"), "bucket")
-    weight = shared.groupBy("node").agg(F.sum("n").alias("weight"))
-    shared = shared.select("bucket", "node").join(weight, "node")
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node"))
-    hubs = shared.withColumn("place", place).where(F.col("place") <= HUBS).select("bucket", F.col("node").alias("hub"))
-    pairs = shared.join(hubs, "bucket").select("node", "hub")
-    return pairs.where("node != hub").distinct()
+def _whole_groups(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows, cut so that all of a group, which come one after the other, are in one frame."""
+    held = None
+    for frame in frames:
+        if not len(frame):
+            continue
+        frame = frame if held is None else pd.concat([held, frame], ignore_index=True)
+        cut = int((frame[GROUP] == frame[GROUP].iloc[-1]).all(axis=1).argmax())
+        if cut:
+            yield frame.iloc[:cut].reset_index(drop=True)
+        held = frame.iloc[cut:]
+    if held is not None:
+        yield held.reset_index(drop=True)
 
 
-def _split_candidates(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of texts of different classes that share two bands, one of them a hub of that finer bucket.
+class Classes:
+    """Rows of a frame joined to classes; each row knows the first row of its class."""
 
-    Hubs are drawn by hash here, so that each of the buckets that two texts share tries others.
-    """
-    nodes = _with_roots(nodes, roots).select("node", "root", "buckets")
-    mixed = lambda rows: rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    rows = nodes.select("node", "root", F.explode("buckets").alias("bucket"))
-    unsettled = rows.join(mixed(rows).select("bucket"), "bucket", "left_semi").select("node").distinct()
-    both = [F.xxhash64(F.lit(step), F.col("buckets")[k], F.col("buckets")[(k + step) % BANDS])
-            for k in range(BANDS) for step in range(1, SPLITS + 1)]
-    rows = nodes.join(unsettled, "node", "left_semi").select("node", "root", F.explode(F.array(*both)).alias("bucket"))
-    rows = rows.join(mixed(rows).select("bucket"), "bucket", "left_semi")
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("bucket", "node"), "node"))
-    hubs = rows.withColumn("place", place).where(F.col("place") <= HUBS).select(
-        "bucket", F.col("node").alias("hub"), F.col("root").alias("hub_root"))
-    return rows.join(hubs, "bucket").where("root != hub_root").select(
-        F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub")).distinct()
-
-
-def _remaining_candidates(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """All pairs of texts of different classes that share a bucket and whose signatures agree.
-
-    Each bucket's texts are dealt into blocks, and every two blocks meet in a row of their own, so
-    that the work on a large bucket is spread over tasks and only pairs that agree become rows.
-    """
-    bound_batches(nodes)
-    rows = _with_roots(nodes, roots).select("root", F.concat("node", "root", "signature").alias("text"), F.explode("buckets").alias("bucket"))
-    mixed = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("root").alias("n"))
-    mixed = mixed.where("low != high").select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    rows = rows.join(mixed, "bucket").withColumn("block", F.pmod(F.xxhash64("text"), "blocks")).repartition("bucket", "block")
-    blocks = rows.groupBy("bucket", "block").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.collect_list("text").alias("texts"))
-    others = blocks.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("block", "low", "high", "texts")])
-    met = blocks.join(others, "bucket").where("block <= other_block and least(low, other_low) != greatest(high, other_high)")
-    pairs = met.repartition("bucket", "block", "other_block").select("texts", "other_texts").mapInPandas(_agreeing, "a binary, b binary")
-    return pairs.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("hub")).distinct()
+    def __init__(self, names: pd.Series):
+        codes, _ = pd.factorize(names)
+        self.top = self.before = np.unique(codes, return_index=True)[1][codes]
+
+    def join(self, a: np.ndarray, b: np.ndarray) -> None:
+        while len(a):
+            high, low = np.maximum(self.top[a], self.top[b]), np.minimum(self.top[a], self.top[b])
+            self.top = self.top.copy()
+            np.minimum.at(self.top, high, low)
+            while (self.top[self.top] != self.top).any():
+                self.top = self.top[self.top]
+            apart = self.top[a] != self.top[b]
+            a, b = a[apart], b[apart]
+
+    def links(self, nodes: pd.Series) -> pd.DataFrame:
+        """One link for each class that another one has taken in."""
+        first = np.unique(self.before)
+        first = first[self.top[first] != first]
+        return pd.DataFrame({"a": nodes.to_numpy()[first], "b": nodes.to_numpy()[self.top[first]]})
+
+
+def _signatures(frame: pd.DataFrame) -> np.ndarray:
+    return np.frombuffer(b"".join(frame.signature), np.uint8).reshape(len(frame), -1)
 
 
 def _agreeing(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The nodes of all texts of two blocks that differ in their class and agree in their signatures."""
-    pairs: list[tuple[bytes, bytes]] = []
-    for frame in frames:
-        for texts, others in zip(frame.texts, frame.other_texts, strict=True):
-            a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(len(x), -1) for x in (texts, others))
-            i, j = np.nonzero(_enough(a[:, None, 32:], b[None, :, 32:]))
-            differ = (a[i, 16:32] != b[j, 16:32]).any(axis=1)
-            pairs += [(texts[x][:16], others[y][:16]) for x, y in zip(i[differ], j[differ], strict=True)]
-            if len(pairs) > HELD_PAIRS:
-                yield pd.DataFrame(pairs, columns=["a", "b"])
-                pairs = []
-    yield pd.DataFrame(pairs, columns=["a", "b"])
+    """Links between texts of one group whose signatures agree. All groups are gone through at once, by distance of rows."""
+    for frame in _whole_groups(frames):
+        drawn, classes, group = _signatures(frame), Classes(frame.root), frame.groupby(GROUP, sort=False).ngroup().to_numpy()
+        row, step = np.arange(len(frame)), 0
+        while len(row):
+            step += 1
+            row = row[row < len(frame) - step]
+            row = row[group[row] == group[row + step]]
+            apart = row[classes.top[row] != classes.top[row + step]]
+            apart = apart[np.count_nonzero(drawn[apart] == drawn[apart + step], axis=1) >= AGREEING]
+            classes.join(apart, apart + step)
+        yield classes.links(frame.node)
+
+
+class Weighted:
+    """The weighted shingles of texts, compared by Jaccard similarity."""
+
+    def __init__(self, texts: list[str], rarity: Rarity):
+        parts = [weighted_shingles(texts[a:b]) for a, b in slices(texts)]
+        self.found = np.concatenate([p[0] for p in parts])
+        self.weight = rarity.weights(self.found, np.concatenate([p[1] for p in parts]))
+        self.size = np.concatenate([np.diff(p[2]) for p in parts])
+        self.start = np.cumsum(self.size) - self.size
+        self.total = np.add.reduceat(np.append(self.weight, 0), self.start) * (self.size > 0)
+
+    def similarity(self, text: int, others: np.ndarray) -> np.ndarray:
+        """How similar a text is to each of the others: its weighted or, if greater, plain Jaccard similarity."""
+        own = slice(self.start[text], self.start[text] + self.size[text])
+        size = self.size[others]
+        other = np.repeat(np.arange(len(others)), size)
+        at = np.arange(len(other)) + np.repeat(self.start[others] - np.cumsum(size) + size, size)
+        place = np.minimum(np.searchsorted(self.found[own], self.found[at]), self.size[text] - 1)
+        common = self.found[own][place] == self.found[at]
+        least = np.minimum(self.weight[own][place[common]], self.weight[at[common]])
+        shared = np.bincount(other[common], least, minlength=len(others))
+        number = np.bincount(other[common], minlength=len(others))
+        return np.maximum(shared / (self.total[text] + self.total[others] - shared), number / (self.size[text] + size - number))
 
 
-def _enough(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether signatures, along the last axis, agree on at least AGREEING draws."""
-    return np.count_nonzero(a == b, axis=-1) >= AGREEING
+def _similar(rarity, threshold: float):
+    def similar(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Links between texts of one group that are similar enough."""
+        for frame in _whole_groups(frames):
+            drawn, classes, texts = _signatures(frame), Classes(frame.root), Weighted(frame.text.tolist(), rarity.value)
+            group = frame.groupby(GROUP, sort=False).ngroup().to_numpy()
+            for row, end in enumerate(np.searchsorted(group, group, "right")):
+                others = np.arange(row + 1, end)
+                others = others[classes.top[others] != classes.top[row]]
+                others = others[np.count_nonzero(drawn[others] == drawn[row], axis=1) >= AGREEING]
+                if len(others):
+                    others = others[texts.similarity(row, others) >= threshold - 1e-9]
+                    classes.join(np.full(len(others), row), others)
+            yield classes.links(frame.node)
+    return similar
+
+
+#: What tells the groups apart in which rows are compared.
+GROUP = ["key", "part", "asked"]
+
+
+def _links(rows: DataFrame, size: int, compare) -> DataFrame:
+    """Links (a, b) that join all rows (key, node and more) of one key which `compare` finds alike, in groups of about `size`."""
+    def compared(groups: DataFrame) -> DataFrame:
+        return groups.repartition(*GROUP).sortWithinPartitions(*GROUP, "node").mapInPandas(compare, "a binary, b binary").checkpoint()
+
+    zero = F.lit(0).cast("long")
+    large = rows.groupBy("key").agg(F.ceil(F.count("*") / size).alias("parts")).where("parts > 1").checkpoint()
+    if large.isEmpty():
+        return compared(rows.withColumns({"root": F.col("node"), "part": zero, "asked": zero}))
+    parts = bounded_broadcast(large)
+    rows = rows.join(parts, "key", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    everywhere = F.pmod(F.xxhash64("node", "key"), F.col("parts") * F.lit(max(size // HUBS, 1))) == 0
+    dealt = rows.withColumns({"root": F.col("node"), "asked": zero, "part": F.explode(
+        F.when(everywhere, F.sequence(zero, F.col("parts") - 1)).otherwise(F.array("part")))})
+    links = compared(dealt.drop("parts"))
+
+    # Texts of large groups that aren't in the group's largest class meet all parts.
+    rows = _with_roots(rows.where("parts > 1"), components(links))
+    main = rows.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
+    others = rows.join(bounded_broadcast(main), "key").where("root != main").drop("main")
+    asked = others.groupBy("key").agg(F.ceil(F.count("*") / size).alias("asked_parts")).checkpoint()
+    if asked.isEmpty():
+        return links
+    asked = bounded_broadcast(asked)
+    others = others.join(asked, "key").withColumn("asked", F.pmod(F.xxhash64("node"), "asked_parts"))
+    others = others.withColumn("part", F.explode(F.sequence(zero, F.col("parts") - 1)))
+    rows = rows.join(asked, "key").withColumn("asked", F.explode(F.sequence(zero, F.col("asked_parts") - 1)))
+    return links.unionByName(compared(rows.unionByName(others).drop("parts", "asked_parts")))
 
 
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -218,49 +280,6 @@ def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-@F.pandas_udf(BooleanType())
-def _agree(left: pd.Series, right: pd.Series) -> pd.Series:
-    a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(len(x), BANDS * ROWS) for x in (left, right))
-    return pd.Series(_enough(a, b))
-
-
-def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, similar) -> DataFrame:
-    """The pairs of node and hub whose texts are similar, as a and b."""
-    signed = nodes.select("node", "signature")
-    hubs = signed.select(F.col("node").alias("hub"), F.col("signature").alias("hub_signature"))
-    pairs = pairs.join(signed, "node").join(hubs, "hub").where(_agree("signature", "hub_signature")).select("node", "hub").checkpoint()
-    used = pairs.select("node").union(pairs.select("hub")).distinct().join(nodes.select("node", "doc_id"), "node")
-    found = texts.join(used.where("doc_id is not null"), ["node", "doc_id"]).select("node", "text").checkpoint()
-    hubs = found.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
-    links = pairs.join(found, "node").join(hubs, "hub").where(similar(F.col("text"), F.col("hub_text")))
-    return links.select(F.col("node").alias("a"), F.col("hub").alias("b"))
-
-
-def _similar(rarity, threshold: float):
-    @F.pandas_udf("boolean")
-    def compare(series: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        """Weighted or plain Jaccard similarity of at least the threshold."""
-        def weigh(text: str):
-            found, times, _ = weighted_shingles([text])
-            return found, rarity.value.weights(found, times)
-
-        last, hub = None, None
-        for left, right in series:
-            out = []
-            for text, other in zip(left, right, strict=True):
-                if other != last:
-                    last, hub = other, weigh(other)
-                found, weights = weigh(text)
-                common, i, j = np.intersect1d(found, hub[0], assume_unique=True, return_indices=True)
-                least = np.minimum(weights[i], hub[1][j]).sum()
-                weighted = least / (weights.sum() + hub[1].sum() - least)
-                plain = len(common) / (len(found) + len(hub[0]) - len(common))
-                out.append(bool(max(weighted, plain) >= threshold - 1e-9))
-            yield pd.Series(out)
-
-    return compare
-
-
 def _digest():
     return F.unhex(F.md5(F.col("text").cast("binary")))
 
@@ -272,11 +291,12 @@ def _text_classes(docs: DataFrame, threshold: float) -> DataFrame:
     texts = docs.select("doc_id", "text", _digest().alias("node")).where("text is not null")
     rarity = context.broadcast(count_documents(texts))
     nodes = _buckets(texts, rarity).checkpoint()
-    similar = _similar(rarity, threshold)
-    roots = components(_links(_candidates(nodes), nodes, texts, similar))
-    for candidates in (_split_candidates, _remaining_candidates):
-        more = _links(candidates(nodes, roots), nodes, texts, similar)
-        roots = components(roots.select("a", "b").union(more))
+    clusters = components(_links(nodes.select("node", "signature", F.explode("buckets").alias("key")), SIGNATURES, _agreeing))
+    members = clusters.select(F.col("a").alias("node"), F.col("b").alias("key"))
+    members = members.unionByName(members.select(F.col("key").alias("node"), "key").distinct())
+    members = members.join(nodes.select("node", "doc_id", "signature"), "node").where("doc_id is not null")
+    members = texts.join(members, ["node", "doc_id"]).select("key", "node", "signature", "text").checkpoint()
+    roots = components(_links(members, TEXTS, _similar(rarity, threshold)))
     return _with_roots(nodes, roots).select("node", "doc_id", "root")
 
 

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import io
+import itertools
 import random
 import uuid
 
@@ -131,33 +132,41 @@ def test_rows_that_share_an_id_but_not_a_text_stay(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (1, two), (3, None)], key=str)
 
 
-def test_finer_buckets_pair_texts_of_different_classes(spark):
-    own = iter(range(1000, 2000))
-
-    def buckets(**shared):
-        return [shared.get(f"b{k}", next(own)) for k in range(near_duplicates.BANDS)]
-
-    nodes = spark.createDataFrame([
-        (b"a", buckets(b3=1, b4=2)), (b"b", buckets(b3=1, b4=2)),  # two bands, two classes
-        (b"c", buckets(b3=1)),  # one band only
-        (b"d", buckets(b8=3, b9=4)), (b"e", buckets(b8=3, b9=4)),  # already one class
-        (b"f", None)], "node binary, buckets array<long>")
-    roots = spark.createDataFrame([(b"e", b"d")], "a binary, b binary")
-    pairs = near_duplicates._split_candidates(nodes, roots).collect()
-    assert [(bytes(p.node), bytes(p.hub)) for p in pairs] == [(b"b", b"a")]
-
-
-def test_all_texts_of_a_mixed_bucket_meet(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
-    r = np.random.default_rng(5)
-    drawn = r.integers(0, 256, (40, near_duplicates.BANDS * near_duplicates.ROWS), dtype=np.uint8)
-    drawn[1::2, :30] = drawn[::2, :30]  # each text agrees with one other
-    names = [bytes([k]) * 16 for k in range(40)]
-    nodes = spark.createDataFrame([(n, [7], bytes(d)) for n, d in zip(names, drawn, strict=True)],
-                                  "node binary, buckets array<long>, signature binary")
-    roots = spark.createDataFrame([(names[1], names[0])], "a binary, b binary")  # already one class
-    pairs = near_duplicates._remaining_candidates(nodes, roots).collect()
-    assert sorted((p.node[0], p.hub[0]) for p in pairs) == [(k + 1, k) for k in range(2, 40, 2)]
+def drift(r, n, step):
+    """Texts of one family in which each is like the next ones, but not like those far away."""
+    base = [f"w{r.randrange(10**6)}" for _ in range(200)]
+    for _ in range(n):
+        base = list(base)
+        for at in r.sample(range(200), step):
+            base[at] = f"e{r.randrange(10**6)}"
+        yield " ".join(base)
+
+
+@pytest.mark.parametrize("size", [4_000, 6])
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch, size):
+    """Families with similarities just above and just below the threshold lose no link, also in small parts."""
+    for name in ("SIGNATURES", "TEXTS"):
+        monkeypatch.setattr(near_duplicates, name, size)
+    monkeypatch.setattr(near_duplicates, "HUBS", 2)
+    r = random.Random(9)
+    centre = next(drift(r, 1, 1)).split()
+    loose = []
+    for _ in range(60):  # each differs from the centre in a few words, and from the others in twice as many
+        copy = list(centre)
+        for at in r.sample(range(200), r.choice([2, 3, 5])):
+            copy[at] = f"x{r.randrange(10**6)}"
+        loose.append(" ".join(copy))
+    texts = [*drift(r, 40, 3), *drift(r, 30, 6), *loose]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    want = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if len(pieces[a] & pieces[b]) >= 0.8 * len(pieces[a] | pieces[b]):
+            old, new = sorted((want[a], want[b]), reverse=True)
+            want = [new if x == old else x for x in want]
+    assert 10 < len(set(want)) < 100
+    got = {x.doc_id: x.class_id for x in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == want
 
 
 def test_signatures_agree_as_often_as_texts_are_similar():
