@@ -139,3 +139,18 @@ def daily_profile(valid: DataFrame, catalog: DataFrame) -> DataFrame:
                     weekend_flag("date").alias("is_weekend_access"),
                     "daily_data_transfer", "daily_usb_count", "total_file_accesses",
                     "outside_file_accesses", "earliest_login_hour", "locations", "is_anomaly"))
+
+
+def merge_profiles(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Profiles of the user-days in either table, as if their sessions had been rolled up together.
+
+    Sessions behind `new` arrived later, so name, department and role stay those of `old`.
+    """
+    both = old.withColumn("_later", F.lit(0)).unionByName(new.withColumn("_later", F.lit(1)))
+    merged = both.groupBy("user_id", "date").agg(
+        F.min_by(F.struct("name", "department", "role", "is_weekend_access"), F.col("_later")).alias("_first"),
+        *[F.sum(c).alias(c) for c in ("daily_data_transfer", "daily_usb_count", "total_file_accesses", "outside_file_accesses")],
+        F.min("earliest_login_hour").alias("earliest_login_hour"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("locations")))).alias("locations"),
+        F.max("is_anomaly").alias("is_anomaly"))
+    return merged.select("*", "_first.*").select(*old.columns)

@@ -40,6 +40,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder, in order; none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
+
+
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     """Read an alert log; a log that does not exist yet is an empty log."""
     if not path_exists(spark, path):
@@ -80,7 +89,7 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 # Bumped whenever what a job writes to its stable folder changes, so a job never
 # resumes from state or output written by an older layout.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def stable_work_dir(spark: SparkSession, data_dir: str, label: str) -> str:
