@@ -153,6 +153,16 @@ ROUND_SCHEMA = ("model int, shard int, rows long, params array<double>, m array<
                 "v array<double>, t long")
 
 
+def averaged(rounds: DataFrame) -> DataFrame:
+    """One row per model: weights and moments averaged over all shards by their rows, first within each task."""
+    parts = ["params", "m", "v"]
+    numbers = rounds.select("model", "rows", "t", F.posexplode(F.arrays_zip(*parts)).alias("place", "of"))
+    means = numbers.groupBy("model", "place").agg(
+        F.max("t").alias("t"), *[(F.sum(F.col("rows") * F.col(f"of.{p}")) / F.sum("rows")).alias(p) for p in parts])
+    lists = means.groupBy("model").agg(F.max("t").alias("t"), F.sort_array(F.collect_list(F.struct("place", *parts))).alias("all"))
+    return lists.select("model", "t", *[F.col(f"all.{p}").alias(p) for p in parts])
+
+
 def layers_from_params(params: list) -> list:
     return [Layer(W.shape[1], W.shape[0], W.ravel().tolist(), b.tolist(), act)
             for W, b, act in zip(params[0::2], params[1::2], ACTIVATIONS)]
@@ -192,16 +202,8 @@ def fit_autoencoder(scaled: DataFrame, work_dir: str, epochs: int = 70, batch: i
     while done < epochs and n_train > 0:
         e = min(epochs_per_round, epochs - done)
         fn = _round_fn(state, e, batch, lr, seed, round_no, xcols)
-        res = train_rows.groupBy("_shard").applyInPandas(fn, ROUND_SCHEMA).collect()
-        new_state = {}
-        for k in state:
-            part = [r for r in res if r.model == k]
-            w = np.array([r.rows for r in part], dtype=float)
-            w = w / w.sum()
-            avg = lambda key: (sum(wi * np.asarray(getattr(r, key)) for wi, r in zip(w, part))).tolist()
-            new_state[k] = {"params": avg("params"), "m": avg("m"), "v": avg("v"),
-                            "t": int(max(r.t for r in part))}
-        state = new_state
+        rounds = train_rows.groupBy("_shard").applyInPandas(fn, ROUND_SCHEMA)
+        state = {r.model: {"params": r.params, "m": r.m, "v": r.v, "t": r.t} for r in averaged(rounds).collect()}
         done += e
         round_no += 1
 

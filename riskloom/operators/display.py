@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import shorten
-
 # Display widths: file names over 23 characters keep 21 plus '..'; locations
 # are cut to 18 characters and applications to 15.
 FILE_LIMIT, FILE_KEEP = 23, 21
@@ -15,20 +12,11 @@ APPLICATION_WIDTH = 15
 NO_FILE = "No file"
 
 
-def display_sessions(sessions: DataFrame) -> DataFrame:
-    """Session rows as a report shows them."""
-    return sessions.select(
-        "*",
-        F.concat_ws(" ", F.date_format("date", "yyyy-MM-dd"), F.col("login_time")).alias("when"),
-        shorten(F.coalesce("files_accessed", F.lit(NO_FILE)), FILE_LIMIT, FILE_KEEP).alias("file_display"),
-        F.substring("login_location", 1, LOCATION_WIDTH).alias("location_display"),
-        F.substring("application_used", 1, APPLICATION_WIDTH).alias("application_display"),
-        F.when(F.col("is_anomaly") == 1, "Anomalous").when(F.col("is_anomaly") == 0, "Normal")
-        .otherwise("Unlabelled").alias("label_display"))
+def initials(name) -> F.Column:
+    """The first character of each part of a name, as it is written."""
+    return F.array_join(F.transform(F.split(name, " "), lambda part: F.substring(part, 1, 1)), "")
 
 
-def display_features(features: DataFrame) -> DataFrame:
-    """Feature rows with the outside-file ratio as a percentage and user initials."""
-    initials = F.array_join(F.transform(F.split(F.trim("name"), r"\s+"), lambda w: F.upper(F.substring(w, 1, 1))), "")
-    return features.select("*", F.format_string("%.1f%%", F.col("files_outside_role_pct") * 100)
-                           .alias("outside_pct_display"), initials.alias("initials"))
+def label_caption(is_anomaly) -> F.Column:
+    """How pages show a session's label; sessions without one are taken for normal."""
+    return F.when(F.col(is_anomaly) == 1, "Anomaly").otherwise("Normal")

@@ -157,3 +157,33 @@ def printed_report_lines(spark: SparkSession, data_dir: str, user_id: str | None
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how detectors trained on earlier days only would have alerted."""
     return walk_forward(spark, inputs.profile(spark, data_dir), new_work_dir(spark, "backtest"))
+
+
+MICRO = 1_000_000
+
+
+def slow_leak_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user, the run of days that moved most data above the user's habit while no day was scored High.
+
+    The habit is the mean of the user's quiet days, those not scored High; only a High day ends a run. Of
+    equal runs the one that starts first counts, then the shorter. Running sums over a user's days find
+    the best start for every end: the one before which the sum was lowest.
+    """
+    levels = scored_days_autoencoder(spark, data_dir).select("user_id", "date", "risk_level")
+    days = inputs.profile(spark, data_dir).select("user_id", "date", F.col("daily_data_transfer").alias("mb")).join(levels, ["user_id", "date"])
+    in_order = Window.partitionBy("user_id").orderBy("date")
+    high = F.coalesce(F.col("risk_level") == "High", F.lit(False))
+    days = days.withColumns({"run": F.count_if(high).over(in_order), "high": high,
+                             "habit_mb": F.avg(F.when(~high, F.col("mb"))).over(Window.partitionBy("user_id"))}).where("not high")
+    excess = F.round((F.round(F.col("mb") - F.col("habit_mb"), 6)) * MICRO).cast("long")
+    run = Window.partitionBy("user_id", "run").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    days = days.withColumn("excess", excess).withColumns({
+        "upto": F.sum("excess").over(run), "mb_upto": F.sum("mb").over(run), "place": F.count("*").over(run)})
+    start = F.struct((F.col("upto") - F.col("excess")).alias("upto"), "date", (F.col("mb_upto") - F.col("mb")).alias("mb_upto"), "place")
+    days = days.withColumn("start", F.min(start).over(run))
+    best = days.groupBy("user_id").agg(F.min(F.struct(
+        (F.col("start.upto") - F.col("upto")).alias("less"), F.col("start.date").alias("first_date"), F.col("date").alias("last_date"),
+        (F.col("place") - F.col("start.place") + 1).alias("days"), "habit_mb",
+        (F.col("mb_upto") - F.col("start.mb_upto")).alias("moved_mb"))).alias("best"))
+    return best.select("user_id", "best.first_date", "best.last_date", "best.days", "best.habit_mb", "best.moved_mb",
+                       (-F.col("best.less") / MICRO).alias("excess_mb"))

@@ -54,4 +54,5 @@ REFERENCE_SQL = {
     "department_peer_zscore": "department_peer_zscore",
     "concurrent_location_sessions": "concurrent_location_sessions",
     "monthly_feature_drift": "monthly_feature_drift",
+    "slow_leak_periods": "slow_leak_periods",
 }

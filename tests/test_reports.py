@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import golden
 from compare import spark_rows
-from riskloom.operators.display import display_features, display_sessions
+from riskloom.operators.display import initials, label_caption
 from riskloom.plans import reports
 from riskloom.sources.tables import new_work_dir, read_sessions
 
@@ -33,13 +33,7 @@ def test_csv_round_trip(spark):
     assert spark_rows(back) == spark_rows(df)
 
 
-def test_display_columns(spark):
-    rows = [(1, dt.date(2026, 6, 1), "09:00:00", "x" * 24, "A very long location name, Far", "Spreadsheet Editor Pro", 1,
-             "Ana María López", 0.25)]
-    df = spark.createDataFrame(rows, "session_id long, date date, login_time string, files_accessed string, "
-                                     "login_location string, application_used string, is_anomaly int, "
-                                     "name string, files_outside_role_pct double")
-    r = display_features(display_sessions(df)).first()
-    assert r.file_display == "x" * 21 + ".." and len(r.location_display) == 18
-    assert len(r.application_display) == 15 and r.when == "2026-06-01 09:00:00"
-    assert r.label_display == "Anomalous" and r.initials == "AML" and r.outside_pct_display == "25.0%"
+def test_names_and_labels_are_shown_short(spark):
+    rows = [("Ana María López", 1), ("  de  Élan ", 0), ("", None), (None, 1)]
+    got = spark.createDataFrame(rows, "name string, label int").select(initials("name"), label_caption("label")).collect()
+    assert [tuple(r) for r in got] == [("AML", "Anomaly"), ("dÉ", "Normal"), ("", "Normal"), (None, "Anomaly")]

@@ -118,3 +118,17 @@ def test_estimator_fit_transform_save_load(spark, feats):
     j = a.join(b, ["user_id", "date"])
     assert j.count() == feats.count()
     assert j.where(~F.col("a").eqNullSafe(F.col("b")) | (F.col("la") != F.col("lb"))).count() == 0
+
+
+def test_shards_are_averaged_by_their_rows(spark):
+    from riskloom.operators.autoencoder import ROUND_SCHEMA, averaged
+    r = np.random.default_rng(2)
+    rows = [(model, shard, int(r.integers(1, 90)), *(r.standard_normal(30).tolist() for _ in range(3)), shard)
+            for model in (0, 1) for shard in range(50)]
+    got = averaged(spark.createDataFrame(rows, ROUND_SCHEMA)).collect()
+    assert len(got) == 2
+    for g in got:
+        own = [x for x in rows if x[0] == g.model]
+        for k, name in enumerate(("params", "m", "v"), 3):
+            np.testing.assert_allclose(g[name], np.average([x[k] for x in own], axis=0, weights=[x[2] for x in own]))
+        assert g.t == 49
