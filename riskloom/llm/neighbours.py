@@ -163,6 +163,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     members = _blocks(vectors.select(F.explode(leaves("embedding")).alias("leaf"), "vec_id", "embedding"), "members")
     asked = _blocks(queries.select(F.explode(visits("embedding")).alias("leaf"), "vec_id", "embedding"), "asked")
     pairs = members.join(asked, "leaf").select("members", "asked")
-    found = pairs.mapInPandas(compare, "query_id long, vec_id long, score double").distinct()
+    # The trees find a pair more than once, with products that may differ in the last bit.
+    found = pairs.mapInPandas(compare, "query_id long, vec_id long, score double").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

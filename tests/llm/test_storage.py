@@ -194,3 +194,14 @@ def test_pipeline_runs_on_odd_tables(spark):
     spark.createDataFrame([(1, rows[8][1])], "item_id long, text string").write.parquet(f"{data}/benchmark.parquet")
     kept = {x.doc_id for x in corpus_pipeline.run(spark, data).collect()}
     assert not kept & {8, 100, 103} and {3, 5, 20} <= kept
+
+
+def test_no_neighbour_is_found_twice(spark):
+    """Whatever the number of queries; recall is a mean over many of them."""
+    x = np.random.default_rng(8).standard_normal((10_000, 24)).astype(np.float32)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    for queries in (1, 3, 200):
+        rows = neighbours.nearest(vectors, vectors.where(F.col("vec_id") < queries)).collect()
+        assert len(rows) == len({(r.query_id, r.vec_id) for r in rows}) == 20 * queries
+    near = np.argsort(-(x[:200].astype(float) @ x.T.astype(float)), axis=1)[:, :21]
+    assert np.mean([r.vec_id in near[r.query_id] for r in rows]) > 0.9
