@@ -1,6 +1,5 @@
 """Per-user payloads, the user filter, the CSV reader and display columns."""
 
-import datetime as dt
 
 from pyspark.sql import functions as F
 
