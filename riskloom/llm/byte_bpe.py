@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding with the ranks of a public tokenizer.
 
-A text longer than a chunk is cut into chunks that overlap. Each chunk is split into pre-tokens by
-itself, in parallel. Two neighbours agree again from the first boundary that both find in their
-overlap; there the chunks are stitched, and the pieces between such places are encoded in parallel.
-A text no longer than a chunk is one piece and stays in its task. Decoding joins the tokens' bytes.
+Texts are cut into chunks that overlap, and each chunk is split into pre-tokens by itself. Two
+neighbours agree again from the first boundary that both find in their overlap; there the chunks are
+stitched, and the pieces between such places are encoded one by one. The chunks of a very long text
+are spread over many tasks; those of other texts stay in theirs. Decoding joins the tokens' bytes.
 """
 
 from __future__ import annotations
@@ -12,17 +12,22 @@ import base64
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from riskloom.llm.tables import bound_batches, free_name
+from riskloom.llm.tables import free_name, row_slices
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-CHUNK, OVERLAP = 200_000, 2_000
+#: Characters in a chunk, and further ones that it shares with the next.
+CHUNK, OVERLAP = 4_000, 200
+#: A text of more characters is spread over tasks.
+SPREAD = 200_000
 
 
 class Vocabulary:
@@ -49,12 +54,50 @@ def share(spark: SparkSession, path: str | None = None):
     return spark.sparkContext.broadcast(Vocabulary(path))
 
 
-def _encoder(vocabulary):
+def shared_ends(body: str, size: int, overlap: int) -> tuple[list[int], list[int]]:
+    """Where pre-tokens of a chunk end in its overlaps with the chunk before and the next one.
+
+    Only ends behind a character that is no white space count: there the split of what lies before
+    does not depend on what follows the place. Places count from the start of each overlap.
+    """
+    left, right = [], []
+    for m in regex.finditer(PATTERN, body):
+        at = m.end()
+        if (at <= overlap or at >= size) and at < len(body) and not body[at - 1].isspace():
+            if at <= overlap:
+                left.append(at)
+            if at >= size:
+                right.append(at - size)
+    return left, right
+
+
+def stitched(text: str, size: int, overlap: int) -> Iterator[str]:
+    """The pieces of a text between the places where its chunks are stitched."""
+    begin, known = 0, None
+    for at in range(0, len(text), size) if len(text) > size else ():
+        left, right = shared_ends(text[at:at + size + overlap], size, overlap)
+        if known is not None:
+            agreed = min(known.intersection(left), default=None)
+            if agreed is None:  # boundaries behind a failed stitch are not known to be right
+                break
+            yield text[begin:at + agreed]
+            begin = at + agreed
+        known = set(right)
+    yield text[begin:]
+
+
+def _encoder(vocabulary, size: int | None = None, overlap: int = 0):
+    """Token ids of whole pieces, or with a chunk size those of texts that are cut and stitched first."""
     @F.pandas_udf("array<int>")
     def encode(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = vocabulary.value.encoder
-        for texts in series:
-            yield pd.Series([encoder.encode_to_numpy(t).astype("int32") if t else [] for t in texts], dtype=object)
+
+        def ids(text):
+            pieces = [text] if size is None else stitched(text, size, overlap)
+            return np.concatenate([encoder.encode_to_numpy(p) for p in pieces]).astype("int32")
+
+        for texts in row_slices(series):
+            yield pd.Series([ids(t) if t else [] for t in texts], dtype=object)
 
     return encode.asNondeterministic()
 
@@ -72,24 +115,7 @@ def _chunks(size: int, overlap: int):
 def _boundaries(size: int, overlap: int):
     @F.pandas_udf("struct<left:array<int>,right:array<int>>")
     def find(bodies: pd.Series) -> pd.DataFrame:
-        """Places in both overlaps where a pre-token ends behind a character that is no white space.
-
-        Only there does the split of what lies before not depend on what follows the place.
-        """
-        import regex
-        pattern = regex.compile(PATTERN)
-        rows = []
-        for body in bodies:
-            left, right = [], []
-            for m in pattern.finditer(body):
-                at = m.end()
-                if at < len(body) and not body[at - 1].isspace():
-                    if at <= overlap:
-                        left.append(at)
-                    if at >= size:
-                        right.append(at - size)
-            rows.append((left, right))
-        return pd.DataFrame(rows, columns=["left", "right"])
+        return pd.DataFrame([shared_ends(body, size, overlap) for body in bodies], columns=["left", "right"])
 
     return find
 
@@ -116,17 +142,16 @@ def _encode_long(texts: DataFrame, vocabulary, size: int, overlap: int) -> DataF
 
 
 def encode(docs: DataFrame, text_col: str = "text", to: str = "token_ids", ranks: str | None = None,
-           chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
+           chunk: int = CHUNK, overlap: int = OVERLAP, spread: int = SPREAD) -> DataFrame:
     """Add the token ids of every whole text, as an array column `to` (an older column of that name goes).
 
     The ids are those that a byte-level BPE encoder without special tokens gives for the text in
     one go. A null or empty text has no tokens. ranks is the path of a rank file.
     """
-    bound_batches(docs)
     vocabulary = share(docs.sparkSession, ranks)
     docs = docs.drop(to) if to != text_col else docs
-    is_long = F.coalesce(F.length(text_col) > chunk, F.lit(False))
-    short = docs.where(~is_long).withColumn(to, _encoder(vocabulary)(F.col(text_col)))
+    is_long = F.coalesce(F.length(text_col) > spread, F.lit(False))
+    short = docs.where(~is_long).withColumn(to, _encoder(vocabulary, chunk, overlap)(F.col(text_col)))
     key = free_name(docs, "text_digest")
     long = docs.where(is_long).withColumn(key, F.sha2(F.col(text_col).cast("binary"), 256))
     coded = _encode_long(long.select(F.col(key).alias("key"), F.col(text_col).alias("text")), vocabulary, chunk, overlap)
@@ -136,13 +161,12 @@ def encode(docs: DataFrame, text_col: str = "text", to: str = "token_ids", ranks
 
 def decode(docs: DataFrame, ids_col: str = "token_ids", to: str = "decoded", ranks: str | None = None) -> DataFrame:
     """Add the bytes that the ids stand for; null ids give no bytes, an unknown id fails."""
-    bound_batches(docs)
     vocabulary = share(docs.sparkSession, ranks)
 
     @F.pandas_udf("binary")
     def joined(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = vocabulary.value.encoder
-        for column in series:
+        for column in row_slices(series):
             yield pd.Series([b"" if ids is None else encoder.decode_bytes(ids.tolist()) for ids in column], dtype=object)
 
     return docs.withColumn(to, joined.asNondeterministic()(F.col(ids_col)))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,16 +27,15 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-#: Rows that go to Python at once where each of them comes back as large arrays.
-BATCH_ROWS = 1_000
+#: Rows that come back from Python at once where each of them is a large array.
+SLICE_ROWS = 500
 
 
-def bound_batches(df: DataFrame) -> None:
-    """Make the session send rows to Python in batches of BATCH_ROWS, if it doesn't use smaller ones."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    conf = df.sparkSession.conf
-    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
-        conf.set(name, BATCH_ROWS)
+def row_slices(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The same rows in order, in series of bounded length."""
+    for rows in series:
+        for at in range(0, len(rows), SLICE_ROWS):
+            yield rows.iloc[at:at + SLICE_ROWS]
 
 
 #: Labelled rows that a classifier learns from at most; its fit doesn't gain from more.
