@@ -1,7 +1,7 @@
 """Web archives (WARC) without repeated payloads: writing, reading and resolving revisits.
 
-Records with equal payloads meet by their digest: the first keeps the payload as a response, the
-others become revisit records that refer to it. Archives are written by Spark's text writer, as
+Ids of records with equal payloads meet by their digest: the first keeps the payload as a response,
+the others become revisit records that refer to it. The pages themselves are joined with that once, by id. Archives are written by Spark's text writer, as
 every WARC record ends with the same two line ends, and read back whole files at a time, which
 the writer keeps small.
 """
@@ -38,12 +38,12 @@ def resolve(pages: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", "html", F.sha2(payload, 256).alias("digest"))
-    shared = pages.where(F.octet_length("html") >= least_bytes).groupBy("digest").agg(
-        F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1 and first is not null")
-    revisits = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
-    return pages.join(shared, "digest", "left").select(
-        "page_id", "url", "html", "digest", F.when(revisits, "revisit").otherwise("response").alias("record_type"),
-        F.when(revisits, F.col("first")).alias("refers_to"))
+    heads = pages.where(F.octet_length("html") >= least_bytes).select(F.col("page_id").alias("id"), F.col("digest").alias("same")).distinct()
+    first = heads.groupBy("same").agg(F.min("id").alias("refers_to")).where("refers_to is not null")
+    revisits = heads.join(first, "same").where(~F.col("id").eqNullSafe(F.col("refers_to")))
+    found = pages.join(revisits, F.col("page_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("same")), "left")
+    kind = F.when(F.col("refers_to").isNotNull(), "revisit").otherwise("response")
+    return found.select("page_id", "url", "html", "digest", kind.alias("record_type"), "refers_to")
 
 
 def write_archives(resolved: DataFrame, path: str) -> None:
