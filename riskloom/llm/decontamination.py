@@ -10,6 +10,7 @@ sorted, which keeps the arrays small. No document moves between tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,31 +22,44 @@ from riskloom.llm.words import slices, word_hashes
 
 WINDOW = 13
 #: Benchmark text searched at once; a larger benchmark is searched in several passes over the documents.
-BLOCK_MB = 64
+BLOCK_MB = 8
+#: Suffixes of the benchmark that are written out as keys at once.
+KEYS = 1 << 18
 RESULT = ("n_words long, hits array<struct<word:int,length:int>>, "
           "matches array<struct<item_id:string,word:int,length:int>>")
 
 
 class Suffixes:
-    """The benchmark's suffixes, cut to one window, each once, with the items that hold them."""
+    """The benchmark's suffixes, cut to one window, each once, with the items that hold them.
+
+    Items with the same words are one, with all their ids. Suffixes are kept as places in the words.
+    """
 
     def __init__(self, item_ids: list[str], texts: list[str | None], window: int = WINDOW):
         hashes, offsets = word_hashes(texts) if texts else (np.zeros(0, np.uint64), np.zeros(1, np.int64))
-        self.item_ids = item_ids
+        same = {}
+        for i, (begin, end) in zip(item_ids, pairwise(offsets.tolist()), strict=True):
+            if end > begin:
+                same.setdefault(hashes[begin:end].tobytes(), []).append(i)
+        self.item_ids = list(same.values())
+        hashes = np.frombuffer(b"".join(same), np.uint64)
+        sizes = np.array([len(k) // 8 for k in same], np.int64)
+        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
         self.vocabulary = np.unique(hashes)
-        word = np.searchsorted(self.vocabulary, hashes).astype(np.uint32) + 1
+        self.words = word = np.searchsorted(self.vocabulary, hashes).astype(np.uint32) + np.uint32(1)
         self.by_length = {}
-        sizes = np.diff(offsets)
-        for length in sorted({min(n, window) for n in sizes.tolist() if n}):
+        for length in sorted({min(n, window) for n in sizes.tolist()}):
             items = np.flatnonzero(sizes >= window if length == window else sizes == length)
             made = sizes[items] - length + 1
             item = np.repeat(items, made)
             at = np.arange(made.sum()) - np.repeat(np.cumsum(made) - made, made)
-            key = suffix_keys(word, offsets[item] + at, length)
-            unique, which = np.unique(key, return_inverse=True)
-            order = np.argsort(which, kind="stable")
-            self.by_length[length] = (unique, np.searchsorted(which[order], np.arange(len(unique) + 1)),
-                                      item[order], at[order], np.unique(word[offsets[item] + at]))
+            place = offsets[item] + at
+            key = suffix_keys(word, place, length)
+            order = np.argsort(key, kind="stable")
+            key = key[order]
+            first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            self.by_length[length] = tuple(x.astype(np.uint32) for x in (
+                place[order[first]], np.append(first, len(key)), item[order], at[order], np.unique(word[place])))
 
 
 def suffix_keys(words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
@@ -77,7 +91,7 @@ def search(suffixes: Suffixes, texts: list[str | None]) -> list[tuple]:
     left = runs_left(inside, offsets)
     hit = np.zeros(len(words) + 1, np.int64)
     found = []
-    for length, (keys, members, item, place, firsts) in suffixes.by_length.items():
+    for length, (starts, members, item, place, firsts) in suffixes.by_length.items():
         at = np.flatnonzero(left >= length)
         at = at[np.isin(words[at], firsts)]
         if not len(at):
@@ -85,16 +99,18 @@ def search(suffixes: Suffixes, texts: list[str | None]) -> list[tuple]:
         array = suffix_keys(words, at, length)
         order = np.argsort(array, kind="stable")
         array, at = array[order], at[order]
-        low, high = np.searchsorted(array, keys), np.searchsorted(array, keys, "right")
-        for k in np.flatnonzero(high > low):
-            where = at[low[k]:high[k]]
-            np.add.at(hit, where, 1)
-            np.add.at(hit, where + length, -1)
-            m = slice(members[k], members[k + 1])
-            pairs = np.empty((len(where), members[k + 1] - members[k], 3), np.int64)
-            pairs[:, :, 0], pairs[:, :, 1] = item[m], where[:, None] - place[m]
-            pairs[:, :, 2] = where[:, None]
-            found.append(np.column_stack([pairs.reshape(-1, 3), np.full(pairs.shape[0] * pairs.shape[1], length)]))
+        for first in range(0, len(starts), KEYS):
+            keys = suffix_keys(suffixes.words, starts[first:first + KEYS], length)
+            low, high = np.searchsorted(array, keys), np.searchsorted(array, keys, "right")
+            for k in np.flatnonzero(high > low):
+                where = at[low[k]:high[k]]
+                np.add.at(hit, where, 1)
+                np.add.at(hit, where + length, -1)
+                m = slice(members[first + k], members[first + k + 1])
+                pairs = np.empty((len(where), m.stop - m.start, 4), np.int64)
+                pairs[:, :, 0], pairs[:, :, 1] = item[m], where[:, None] - place[m]
+                pairs[:, :, 2], pairs[:, :, 3] = where[:, None], length
+                found.append(pairs.reshape(-1, 4))
     if not found:
         return result
     covered = np.concatenate([[0], np.cumsum(hit)[:-1] > 0, [0]]).astype(np.int8)
@@ -110,7 +126,7 @@ def search(suffixes: Suffixes, texts: list[str | None]) -> list[tuple]:
     return result
 
 
-def longest(found: np.ndarray, text_of: np.ndarray, offsets: np.ndarray, item_ids: list[str],
+def longest(found: np.ndarray, text_of: np.ndarray, offsets: np.ndarray, item_ids: list[list[str]],
             result: list[tuple]) -> None:
     """Join windows that follow each other in both item and text, and keep each item's longest match."""
     text = text_of[found[:, 2]]
@@ -125,11 +141,13 @@ def longest(found: np.ndarray, text_of: np.ndarray, offsets: np.ndarray, item_id
     best = {}
     for t, i, p, n in zip(text[first].tolist(), found[first, 0].tolist(), found[first, 2].tolist(), size.tolist(),
                           strict=True):
-        key = (t, item_ids[i])
-        if key not in best or (-n, p) < best[key]:
-            best[key] = (-n, p)
-    for (t, i), (n, p) in sorted(best.items()):
-        result[t][2].append((i, p - int(offsets[t]), -n))
+        best[t, i] = min((-n, p), best.get((t, i), (0, 0)))
+    by_id = {}
+    for (t, i), match in best.items():
+        for name in item_ids[i]:
+            by_id[t, name] = min(match, by_id.get((t, name), match))
+    for (t, name), (n, p) in sorted(by_id.items()):
+        result[t][2].append((name, p - int(offsets[t]), -n))
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[Suffixes]:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import tracemalloc
 import re
 
 import numpy as np
@@ -48,6 +49,23 @@ def test_benchmark_matches_equal_brute_force(seed):
     assert got == list(brute_matches(texts, items))
 
 
+def test_many_equal_short_items_take_little_memory():
+    """Ten thousand items with one answer, against a text full of it."""
+    items = decontamination.Suffixes([str(i) for i in range(10_000)], ["yes", "Yes."] * 5_000)
+    tracemalloc.start()
+    [(n, hits, found)] = decontamination.search(items, ["yes " * 10_000])
+    assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    tracemalloc.stop()
+    assert (n, hits, len(found), found[0]) == (10_000, [(0, 10_000)], 10_000, ("0", 0, 1))
+
+
+@pytest.mark.parametrize("keys", [1, 3])
+def test_suffixes_written_out_in_parts_give_the_same(monkeypatch, keys):
+    monkeypatch.setattr(decontamination, "KEYS", keys)
+    for seed in range(8):
+        test_benchmark_matches_equal_brute_force(seed)
+
+
 def test_contaminated_documents_go_and_columns_stay(spark):
     passage = " ".join(f"w{i}" for i in range(30))
     rows = [(1, f"before {passage} after", "en", 1.0, "x"), (2, "clean text", None, None, None), (3, None, None, None, None),

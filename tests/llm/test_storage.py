@@ -16,18 +16,29 @@ from riskloom.llm.components import components
 from riskloom.sources.tables import new_work_dir
 
 
-@pytest.mark.parametrize("chunk, overlap", [(100, 20), (37, 5), (200_000, 2_000)])
-def test_tokens_equal_those_of_the_whole_text(spark, chunk, overlap):
+@pytest.mark.parametrize("chunk, overlap, spread", [(100, 20, 100), (37, 5, 37), (100, 20, 10**6), (37, 5, 10**6), (4_000, 200, 10**6)])
+def test_tokens_equal_those_of_the_whole_text(spark, chunk, overlap, spread):
+    """Also of chunks that never agree; the session's settings stay as they were."""
+    before = spark.conf.getAll
     r = random.Random(1)
     bits = ["a", "b ", "  ", "\n", "\n\n", " x", "'s", "'re", "é", "12", "!?", " " * 40, "z" * 30, " 日本", "don't "]
     rows = [(i, "".join(r.choices(bits, k=r.choice([1, 30, 400])))) for i in range(30)]
     rows += [(100, None), (101, ""), (102, "q" * 5000), (103, "word " * 900), (103, "word " * 900), (None, "x <|endoftext|>")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("key", F.lit("own"))
     encoder = byte_bpe.Vocabulary().encoder
-    got = byte_bpe.decode(byte_bpe.encode(docs, chunk=chunk, overlap=overlap)).collect()
+    got = byte_bpe.decode(byte_bpe.encode(docs, chunk=chunk, overlap=overlap, spread=spread)).collect()
     assert len(got) == len(rows)
     for g in got:
         assert g.token_ids == encoder.encode_ordinary(g.text or "") and bytes(g.decoded) == (g.text or "").encode()
+    assert spark.conf.getAll == before
+    assert byte_bpe.encode(docs.limit(0)).count() == 0
+
+
+def test_most_chunks_are_stitched():
+    text = " ".join(f"word{i}, isn't it?" for i in range(2_000))
+    pieces = list(byte_bpe.stitched(text, 1_000, 100))
+    assert "".join(pieces) == text and len(pieces) == -(-len(text) // 1_000)
+    assert list(byte_bpe.stitched("x" * 5_000, 1_000, 100)) == ["x" * 5_000]
 
 
 def test_archives_round_trip_and_resolve_revisits(spark):
@@ -45,6 +56,15 @@ def test_archives_round_trip_and_resolve_revisits(spark):
         assert (got[page].record_type, got[page].refers_to) == (("revisit", 2) if revisit else ("response", None))
 
 
+def test_pages_without_ids_and_repeated_rows(spark):
+    page = "y" * 200
+    pages = spark.createDataFrame([(None, "u", page), (4, "u", page), (4, "u", page), (7, "u", page), (None, "v", "z" * 200)],
+                                  "page_id long, url string, html string")
+    got = sorted((str(r.page_id), r.record_type, r.refers_to) for r in web_archives.resolve(pages).collect())
+    assert got == [("4", "response", None)] * 2 + [("7", "revisit", 4), ("None", "response", None), ("None", "revisit", 4)]
+    assert web_archives.resolve(pages.limit(0)).count() == 0
+
+
 def test_archives_of_others_are_read():
     record = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x:1>\r\nContent-Length: 5\r\n\r\nab\r\nc\r\n\r\n"
     stream = gzip.open(io.BytesIO(gzip.compress(record) + gzip.compress(record)))
