@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 import os
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -60,15 +62,10 @@ def shared_ends(body: str, size: int, overlap: int) -> tuple[list[int], list[int
     Only ends behind a character that is no white space count: there the split of what lies before
     does not depend on what follows the place. Places count from the start of each overlap.
     """
-    left, right = [], []
-    for m in regex.finditer(PATTERN, body):
-        at = m.end()
-        if (at <= overlap or at >= size) and at < len(body) and not body[at - 1].isspace():
-            if at <= overlap:
-                left.append(at)
-            if at >= size:
-                right.append(at - size)
-    return left, right
+    ends = list(accumulate(map(len, regex.findall(PATTERN, body))))  # pre-tokens leave no gaps
+    sure = lambda at: at < len(body) and not body[at - 1].isspace()
+    left, right = ends[:bisect_right(ends, overlap)], ends[bisect_left(ends, size):]
+    return list(filter(sure, left)), [at - size for at in right if sure(at)]
 
 
 def stitched(text: str, size: int, overlap: int) -> Iterator[str]:
