@@ -95,3 +95,10 @@ def test_nights_know_only_what_has_arrived(spark, d, monkeypatch):
                 assert [r[c] for c in FEATURE_ORDER] + [r.risk_score] == values(anew[user, date])
                 known = [s for s in arrived if (s.user_id, s.date) == (user, date) and s.run <= night]
                 assert (r.sessions, r.new_sessions) == (len(known), sum(s.run == night for s in known))
+
+
+def test_all_nights_that_are_due_are_one_plan(spark, d):
+    bundle, root = inputs.saved_bundle(spark, d, inputs.AUTOENCODER_BUNDLE), new_work_dir(spark, "due-nights")
+    runs = nightly.score_nights(inputs.valid_sessions(spark, d), inputs.catalog(spark, d), bundle, root)
+    assert runs.select("run_date").distinct().count() > 60
+    assert len(nightly.completed(spark, root)) == 1
