@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import FEATURE_ORDER
-from riskloom.operators.scoring import network_error_column
+from riskloom.operators.scoring import with_network_error
 from riskloom.sources.bundle import Layer
 
 LAYER_SIZES = (6, 4, 2, 4, 6)
@@ -218,11 +218,8 @@ def fit_autoencoder(scaled: DataFrame, work_dir: str, epochs: int = 70, batch: i
     return {"layers": best[0], "validation_error": best[1], "rows": n_train, "shards": n_shards}
 
 
-def reconstruction_error_column(layers: list, xcols: list) -> F.Column:
-    """Mean squared reconstruction error of already-scaled columns."""
-    return network_error_column(layers, [F.col(c) for c in xcols])
-
-
 def validation_error(val: DataFrame, layers: list, xcols: list):
-    row = val.agg(F.avg(reconstruction_error_column(layers, xcols))).first()
+    """Mean squared reconstruction error of already-scaled columns over all rows."""
+    errors = with_network_error(val, layers, {f"_in_{c}": F.col(c) for c in xcols}, "_error")
+    row = errors.agg(F.avg("_error")).first()
     return None if row[0] is None else float(row[0])

@@ -87,3 +87,12 @@ def test_autoencoder_plan_has_no_python(setup):
     _, feats, bundles = setup
     plan = score_days(feats, bundles[inputs.AUTOENCODER_BUNDLE])._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_filter_on_tier_runs_network_once(setup):
+    _, feats, bundles = setup
+    b = bundles[inputs.AUTOENCODER_BUNDLE]
+    high = score_days(feats, b).where(F.col("risk_level") == "High")
+    plan = high._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(str(b.layers[0].weights[0])) == 1
+    assert "lambda" not in plan
