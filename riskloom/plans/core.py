@@ -6,24 +6,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.scoring import score_days
-from riskloom.operators.sessions import checked_sessions, clean_sessions
+from riskloom.operators.sessions import clean_sessions, quarantined_sessions
 from riskloom.plans import inputs
 from riskloom.sources.csv_log import CSV_COLUMNS, read_csv_log
 from riskloom.sources.schemas import FEATURES
-from riskloom.sources.tables import overwrite_table, path_exists, stable_work_dir
+from riskloom.sources.tables import overwrite_table, stable_work_dir
 
 
-def _store_checked(spark: SparkSession, log: DataFrame, out: str) -> DataFrame:
-    """Write valid and quarantined sessions in one pass and return the valid ones."""
-    checked = checked_sessions(log)
-    status = F.when(F.col("reject_reason").isNull(), "valid").otherwise("quarantine")
-    # sessions/status=valid and sessions/status=quarantine
-    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(
-        f"{out}/sessions")
-    valid = f"{out}/sessions/status=valid"
-    if not path_exists(spark, valid):
-        return spark.createDataFrame([], clean_sessions(log).schema)
-    return spark.read.parquet(valid).drop("reject_reason")
+def _store_checked(spark: SparkSession, log: DataFrame, out: str, once: bool = False) -> DataFrame:
+    """Write valid and quarantined sessions and return the valid ones; `once` says that the log repeats none.
+
+    Each of the two is a pass of its own over the log, so that no rows are sorted by where they go.
+    """
+    valid, quarantine = f"{out}/sessions/status=valid", f"{out}/sessions/status=quarantine"
+    quarantined_sessions(log).withColumnRenamed("reason", "reject_reason").write.mode("overwrite").parquet(quarantine)
+    sessions = clean_sessions(log, once=once)
+    overwrite_table(sessions, valid)
+    return spark.read.schema(sessions.schema).parquet(valid)
 
 
 def clean_session_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +39,7 @@ def import_csv_log(spark: SparkSession, path: str) -> DataFrame:
 
     Valid and quarantined sessions are written as `clean_session_log` does.
     """
-    valid = _store_checked(spark, read_csv_log(spark, path), stable_work_dir(spark, path, "imported_sessions"))
+    valid = _store_checked(spark, read_csv_log(spark, path), stable_work_dir(spark, path, "imported_sessions"), once=True)
     return valid.select("session_id", *CSV_COLUMNS)
 
 
