@@ -30,3 +30,18 @@ def test_overlaps_are_counted_in_one_place_per_day(spark):
                                                              "logout_ts timestamp_ntz, login_location string, is_anomaly int"))
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
     assert {r.session_id: r.conflicts for r in found.collect()} == {1: 2, 2: 2, 3: 2, 4: 2}
+
+
+def test_sessions_in_order_of_their_ids_are_summed_up_without_sorting(spark):
+    from riskloom.operators.live import sequential_features
+    from riskloom.sources.schemas import DAILY_PROFILE
+    rows = [(i, "u", "Sales", dt.date(2026, 1, 5 + i % 3), "09:00:00", None, 10.0 * i, False, "A") for i in range(1, 7)]  # made up
+    sessions = spark.createDataFrame(rows, "request_id long, user_id string, department string, date date, login_time string, "
+                                           "files_accessed string, data_transferred_mb double, usb_connected boolean, login_location string")
+    catalog = spark.createDataFrame([("f", "Sales", "public")], "file_name string, owner_department string, sensitivity string")
+    found = {}
+    for order in (("request_id",), ("data_transferred_mb", "request_id")):
+        features = sequential_features(sessions, spark.createDataFrame([], DAILY_PROFILE).limit(0), catalog, order, F.lit(0))
+        found[order] = ("SortAggregate" in features._jdf.queryExecution().executedPlan().toString(), sorted(features.collect()))
+    (plain, a), (_, b) = found.values()
+    assert a == b and len(a) == 6 and not plain
