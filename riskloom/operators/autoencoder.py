@@ -2,7 +2,7 @@
 
 Training rows are hashed into shards of bounded size and written once to
 the shared work folder. Each round broadcasts the current weights, every
-shard runs a few epochs of mini-batch Adam (Kingma and Ba, 2015) over its
+shard, side by side with others of its task, runs a few epochs of mini-batch Adam (Kingma and Ba, 2015) over its
 own rows in NumPy inside `applyInPandas`, and the driver averages the
 returned parameters weighted by shard size (federated averaging, McMahan
 et al., 2017). Only parameters (80 numbers per model) reach the driver.
@@ -26,6 +26,7 @@ from riskloom.sources.bundle import Layer
 LAYER_SIZES = (6, 4, 2, 4, 6)
 ACTIVATIONS = ("relu", "relu", "relu", "linear")
 ROWS_PER_SHARD = 8192
+SHARDS_PER_TASK = 32
 
 
 def init_params(rng: np.random.Generator, sizes=LAYER_SIZES) -> list:
@@ -68,19 +69,27 @@ def loss_and_grads(params: list, X: np.ndarray, activations=ACTIVATIONS):
     return loss, grads
 
 
-def stacked_loss_and_grads(params: list, X: np.ndarray, activations=ACTIVATIONS):
-    """Losses and gradients of K models at once; weights have a leading model axis."""
-    h = np.broadcast_to(X, (params[0].shape[0],) + X.shape)
+def stacked_loss_and_grads(params: list, X: np.ndarray, activations=ACTIVATIONS, real=None):
+    """Losses and gradients of K models at once; weights have a leading model axis.
+
+    X holds rows for all models, or a stack of rows with one layer each. `real` marks with 1 the rows
+    that count, if some only fill up the stack.
+    """
+    h = np.broadcast_to(X, (params[0].shape[0],) + X.shape[-2:])
     hs, zs = [h], []
     for li, act in enumerate(activations):
         z = np.matmul(h, params[2 * li].transpose(0, 2, 1)) + params[2 * li + 1][:, None, :]
         h = np.maximum(z, 0.0) if act == "relu" else z
         zs.append(z)
         hs.append(h)
-    diff = h - X[None]
-    losses = np.mean(diff ** 2, axis=(1, 2))
+    diff = h - X
+    n = X.shape[-2]
+    if real is not None:
+        diff = diff * real[:, :, None]
+        n = real.sum(axis=1)[:, None, None]
+    losses = np.sum(diff ** 2 / (n * X.shape[-1]), axis=(1, 2))
     grads = [None] * len(params)
-    d = 2.0 * diff / (X.shape[0] * X.shape[1])
+    d = 2.0 * diff / (n * X.shape[-1])
     for li in range(len(activations) - 1, -1, -1):
         if activations[li] == "relu":
             d = d * (zs[li] > 0)
@@ -91,23 +100,39 @@ def stacked_loss_and_grads(params: list, X: np.ndarray, activations=ACTIVATIONS)
     return losses, grads
 
 
-def adam_epochs(params, m, v, t, X, epochs, batch, lr, rng, beta1=0.9, beta2=0.999, eps=1e-7):
-    """`epochs` passes of mini-batch Adam over X for K stacked models at once."""
-    n = X.shape[0]
+def adam_epochs(params, m, v, t, shards, epochs, batch, lr, rngs, beta1=0.9, beta2=0.999, eps=1e-7):
+    """`epochs` passes of mini-batch Adam over each shard's rows, for K models a shard, all side by side.
+
+    The arrays' leading axis has the K models of the first shard, then those of the second, and so on.
+    Shards come with the largest first, so those that still have rows in a pass are always the first
+    ones. Small steps cost mostly their calls, and side by side all shards share them. Returns the steps
+    taken by each shard, too.
+    """
+    k = params[0].shape[0] // len(shards)
+    sizes = np.array([len(X) for X in shards])
+    steps = -(-sizes // batch)
+    taken = np.full(len(shards), t)
+    width = int(steps.max()) * batch
+    rows = np.zeros((len(shards), width, shards[0].shape[1]))
     for _ in range(epochs):
-        order = rng.permutation(n)
-        for start in range(0, n, batch):
-            xb = X[order[start:start + batch]]
-            _, g = stacked_loss_and_grads(params, xb)
-            t += 1
-            c1 = lr * math.sqrt(1 - beta2 ** t) / (1 - beta1 ** t)
-            for i in range(len(params)):
-                m[i] *= beta1
-                m[i] += (1 - beta1) * g[i]
-                v[i] *= beta2
-                v[i] += (1 - beta2) * g[i] * g[i]
-                params[i] -= c1 * m[i] / (np.sqrt(v[i]) + eps * math.sqrt(1 - beta2 ** t))
-    return params, m, v, t
+        for i, (X, rng) in enumerate(zip(shards, rngs, strict=True)):
+            rows[i, :len(X)] = X[rng.permutation(len(X))]
+        for step, start in enumerate(range(0, width, batch)):
+            on = int((steps > step).sum())
+            taken[:on] += 1
+            left = sizes[:on] - start
+            real = None if left.min() >= batch else np.repeat((np.arange(batch) < left[:, None]).astype(float), k, axis=0)
+            now = slice(0, on * k)
+            _, g = stacked_loss_and_grads([p[now] for p in params], np.repeat(rows[:on, start:start + batch], k, axis=0), real=real)
+            tt = np.repeat(taken[:on], k).astype(float)
+            root = np.sqrt(1 - beta2 ** tt)
+            rate = lr * root / (1 - beta1 ** tt)
+            for p, mi, vi, gi in zip(params, m, v, g, strict=True):
+                shape = (-1,) + (1,) * (gi.ndim - 1)
+                mi[now] = beta1 * mi[now] + (1 - beta1) * gi
+                vi[now] = beta2 * vi[now] + (1 - beta2) * gi * gi
+                p[now] -= rate.reshape(shape) * mi[now] / (np.sqrt(vi[now]) + eps * root.reshape(shape))
+    return params, m, v, taken
 
 
 def _flatten(arrs) -> np.ndarray:
@@ -133,18 +158,17 @@ def _unstack(stacked: list, k: int) -> np.ndarray:
 
 def _round_fn(state: dict, epochs: int, batch: int, lr: float, seed: int, round_no: int, xcols: list):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        shard = int(pdf["_shard"].iloc[0])
-        X = pdf.sort_values("_rid", kind="stable")[xcols].to_numpy(dtype=float)
+        parts = sorted(((int(shard), rows.sort_values("_rid", kind="stable")[xcols].to_numpy(dtype=float))
+                        for shard, rows in pdf.groupby("_shard")), key=lambda part: -len(part[1]))
         models = sorted(state)
         like = init_params(np.random.default_rng(0))
-        params = _stack([state[k]["params"] for k in models], like)
-        m = _stack([state[k]["m"] for k in models], like)
-        v = _stack([state[k]["v"] for k in models], like)
-        t0 = int(state[models[0]]["t"])
-        rng = np.random.default_rng([seed, round_no, shard])
-        params, m, v, t = adam_epochs(params, m, v, t0, X, epochs, batch, lr, rng)
-        out = [(k, shard, len(X), _unstack(params, j).tolist(), _unstack(m, j).tolist(),
-                _unstack(v, j).tolist(), t) for j, k in enumerate(models)]
+        params, m, v = (_stack([state[k][name] for _ in parts for k in models], like) for name in ("params", "m", "v"))
+        rngs = [np.random.default_rng([seed, round_no, shard]) for shard, _ in parts]
+        params, m, v, t = adam_epochs(params, m, v, int(state[models[0]]["t"]), [X for _, X in parts], epochs, batch, lr, rngs)
+        out = []
+        for i, (shard, X) in enumerate(parts):
+            for j, k in enumerate(models, i * len(models)):
+                out.append((k, shard, len(X), _unstack(params, j).tolist(), _unstack(m, j).tolist(), _unstack(v, j).tolist(), int(t[i])))
         return pd.DataFrame(out, columns=["model", "shard", "rows", "params", "m", "v", "t"])
     return run
 
@@ -190,7 +214,11 @@ def fit_autoencoder(scaled: DataFrame, work_dir: str, epochs: int = 70, batch: i
     path = f"{work_dir}/autoencoder_rows"
     rows.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
-    train_rows = stored.where(~F.col("_val")).select("_rid", "_shard", *xcols)
+    # Each task trains some shards side by side, but no core should be without any.
+    together = min(SHARDS_PER_TASK, math.ceil(n_shards / spark.sparkContext.defaultParallelism))
+    task = F.floor(F.col("_shard") / F.lit(max(1, together))).cast("int")
+    train_rows = stored.where(~F.col("_val")).select("_rid", "_shard", *xcols, task.alias("_task"))
+    train_rows = train_rows.repartitionById(math.ceil(n_shards / max(1, together)), "_task")
 
     state = {}
     for k in range(n_seeds):
@@ -202,7 +230,7 @@ def fit_autoencoder(scaled: DataFrame, work_dir: str, epochs: int = 70, batch: i
     while done < epochs and n_train > 0:
         e = min(epochs_per_round, epochs - done)
         fn = _round_fn(state, e, batch, lr, seed, round_no, xcols)
-        rounds = train_rows.groupBy("_shard").applyInPandas(fn, ROUND_SCHEMA)
+        rounds = train_rows.groupBy("_task").applyInPandas(fn, ROUND_SCHEMA)
         state = {r.model: {"params": r.params, "m": r.m, "v": r.v, "t": r.t} for r in averaged(rounds).collect()}
         done += e
         round_no += 1

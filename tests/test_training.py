@@ -132,3 +132,19 @@ def test_shards_are_averaged_by_their_rows(spark):
         for k, name in enumerate(("params", "m", "v"), 3):
             np.testing.assert_allclose(g[name], np.average([x[k] for x in own], axis=0, weights=[x[2] for x in own]))
         assert g.t == 49
+
+
+def test_shards_train_side_by_side_as_they_would_alone():
+    shards = [np.random.default_rng(i).normal(size=(n, 6)) for i, n in enumerate((70, 64, 5))]
+
+    def train(some):
+        params = [np.concatenate([np.stack([p, p + 0.1])] * len(some)) for p in ae.init_params(np.random.default_rng(3))]
+        m, v = ([np.zeros_like(p) for p in params] for _ in range(2))
+        params, _, _, steps = ae.adam_epochs(params, m, v, 0, [shards[i] for i in some], 3, 32, 0.001, [np.random.default_rng(i) for i in some])
+        return params, list(steps)
+
+    together, steps = train([0, 1, 2])
+    assert steps == [9, 6, 3]
+    for i in range(3):
+        alone, _ = train([i])
+        assert all(np.allclose(a, b[2 * i:2 * i + 2], atol=1e-12) for a, b in zip(alone, together))
