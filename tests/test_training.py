@@ -148,3 +148,15 @@ def test_shards_train_side_by_side_as_they_would_alone():
     for i in range(3):
         alone, _ = train([i])
         assert all(np.allclose(a, b[2 * i:2 * i + 2], atol=1e-12) for a, b in zip(alone, together))
+
+
+def test_forest_scores_follow_each_tree_to_its_leaf():
+    from types import SimpleNamespace
+    from riskloom.operators import scoring
+    nodes = {"tree_id": [0, 0, 0, 1], "node_id": [0, 1, 2, 0], "depth": [0, 1, 1, 0], "feature": [1, None, None, None],
+             "threshold": [0.5, None, None, None], "left_child": [1, None, None, None], "right_child": [2, None, None, None],
+             "n_samples": [4, 1, 3, 4]}
+    arrays = scoring._forest_arrays(SimpleNamespace(nodes=nodes))
+    c = scoring.average_path_length([1, 3, 4])
+    want = [2 ** (-((1 + leaf) + c[2]) / 2 / c[2]) for leaf in (0.0, c[1])]
+    assert np.allclose(scoring.forest_scores(np.array([[9.0, 0.5], [0.0, 0.6]]), arrays, 4), want)
