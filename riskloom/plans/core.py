@@ -6,41 +6,39 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.scoring import score_days
-from riskloom.operators.sessions import clean_sessions, quarantined_sessions
+from riskloom.operators.sessions import checked_sessions, clean_sessions, quarantined_sessions
 from riskloom.plans import inputs
 from riskloom.sources.csv_log import CSV_COLUMNS, read_csv_log
 from riskloom.sources.schemas import FEATURES
 from riskloom.sources.tables import overwrite_table, stable_work_dir
 
 
-def _store_checked(spark: SparkSession, log: DataFrame, out: str, once: bool = False) -> DataFrame:
-    """Write valid and quarantined sessions and return the valid ones; `once` says that the log repeats none.
-
-    Each of the two is a pass of its own over the log, so that no rows are sorted by where they go.
-    """
-    valid, quarantine = f"{out}/sessions/status=valid", f"{out}/sessions/status=quarantine"
-    quarantined_sessions(log).withColumnRenamed("reason", "reject_reason").write.mode("overwrite").parquet(quarantine)
-    sessions = clean_sessions(log, once=once)
-    overwrite_table(sessions, valid)
-    return spark.read.schema(sessions.schema).parquet(valid)
-
-
 def clean_session_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid sessions, one per session_id, with parsed login/logout stamps.
 
     Writes the valid sessions and the quarantined ones (with the first failing
     rule) as tables under the shared work folder and returns the valid table.
     """
-    return _store_checked(spark, inputs.session_log(spark, data_dir), stable_work_dir(spark, data_dir, "clean_sessions"))
+    log, out = inputs.session_log(spark, data_dir), stable_work_dir(spark, data_dir, "clean_sessions")
+    # Each is a pass of its own, so that no rows are sorted by where they go.
+    overwrite_table(quarantined_sessions(log).withColumnRenamed("reason", "reject_reason"), f"{out}/sessions/status=quarantine")
+    valid = clean_sessions(log)
+    overwrite_table(valid, f"{out}/sessions/status=valid")
+    return spark.read.schema(valid.schema).parquet(f"{out}/sessions/status=valid")
 
 
 def import_csv_log(spark: SparkSession, path: str) -> DataFrame:
     """Valid sessions of a CSV log without row keys; a record's position becomes its session_id.
 
-    Valid and quarantined sessions are written as `clean_session_log` does.
+    Valid and quarantined sessions are written as `clean_session_log` does, but in one pass, as
+    records are costly to parse. Positions don't repeat.
     """
-    valid = _store_checked(spark, read_csv_log(spark, path), stable_work_dir(spark, path, "imported_sessions"), once=True)
-    return valid.select("session_id", *CSV_COLUMNS)
+    out = stable_work_dir(spark, path, "imported_sessions")
+    checked = checked_sessions(read_csv_log(spark, path))
+    status = F.when(F.col("reject_reason").isNull(), "valid").otherwise("quarantine")
+    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(f"{out}/sessions")
+    stored = spark.read.schema(checked.withColumn("status", status).schema).parquet(f"{out}/sessions")
+    return stored.where("status = 'valid'").select("session_id", *CSV_COLUMNS)
 
 
 def file_owner_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

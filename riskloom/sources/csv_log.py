@@ -26,9 +26,13 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     lines = running_sums(lines, "_file", ["_line"], "_block", ["_quotes"], "_upto")
     begins = ((F.col("_upto_quotes") - F.col("_quotes")) % 2 == 0) & (F.col("value") != "")
     lines = running_sums(lines.withColumn("_begins", begins.cast("int")), "_file", ["_line"], "_block", ["_begins"], "_upto")
+    position, odd = (F.col("_upto_begins") - 1).alias("position"), F.col("_quotes") % 2 == 1
+    record = lambda text: F.regexp_replace(text, r"[\r\n]+\z", "").alias("record")
+    # Only records with line breaks in them have lines to put together.
+    whole = lines.where((F.col("_begins") == 1) & ~odd).select(position, record(F.col("value")))
+    broken = lines.where(((F.col("_upto_quotes") - F.col("_quotes")) % 2 == 1) | odd)
     parts = F.transform(F.sort_array(F.collect_list(F.struct("_block", "_line", "value"))), lambda p: p["value"])
-    return (lines.groupBy((F.col("_upto_begins") - 1).alias("position"))
-            .agg(F.regexp_replace(F.array_join(parts, "\n"), r"[\r\n]+\z", "").alias("record")))
+    return whole.unionByName(broken.groupBy(position).agg(record(F.array_join(parts, "\n"))))
 
 
 def read_csv_log(spark: SparkSession, path: str) -> DataFrame:

@@ -27,3 +27,11 @@ def test_a_log_is_written_in_ranges_of_ids(spark, tmp_path):
     files = sorted((tmp_path / "log").glob("part-*"))
     assert len(files) > 1
     assert files[0].read_text().startswith(",".join(CSV_COLUMNS) + "\n")
+
+
+def test_only_records_with_line_breaks_are_put_together(spark, tmp_path):
+    from riskloom.sources.csv_log import csv_records
+    (tmp_path / "log.csv").write_text('a,b\n1,"x\n\ny"\n\n2,"z ""q"""\r\n3,"\n"\n')  # made up
+    records = csv_records(spark, str(tmp_path / "log.csv"))
+    assert {r.position: r.record for r in records.collect()} == {0: "a,b", 1: '1,"x\n\ny"', 2: '2,"z ""q"""', 3: '3,"\n"'}
+    assert "Union" in records._jdf.queryExecution().optimizedPlan().toString()
