@@ -1,10 +1,13 @@
 """The alert log of all jobs, and user pages with live requests."""
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
 from riskloom.plans import inputs, live, pages, reports, streams
+from riskloom.sources.schemas import ALERT_LOG
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +40,21 @@ def test_pages_show_live_requests(spark, d):
         assert [(r.date, r.login_time, r.request_id) for r in page.recent_sessions] == [(s[0], s[1], s[4]) for s in own[:15]]
         assert [x.date for x in page.days] == sorted({s[0] for s in own})
         assert page.initials == "".join(part[0] for part in page.name.split(" ") if part)
+
+
+def test_jobs_that_raise_alerts_run_side_by_side(spark, data_root, monkeypatch):
+    everyone = Barrier(3, timeout=60)
+
+    def job(schema):
+        return lambda *_: everyone.wait() >= 0 and spark.createDataFrame([], schema)
+
+    monkeypatch.setattr(live, "evaluate_incoming_sessions", job(live._scored_schema()))
+    monkeypatch.setattr(live, "ingest_and_refresh", job(live._scored_schema()))
+    monkeypatch.setattr(streams, "stream_alerts", job(ALERT_LOG))
+    other = f"{data_root}/../{data_root.rstrip('/').rsplit('/', 1)[-1]}/sf0.001"  # a path of its own, so an empty log
+    assert {r.source for r in pages.combined_alert_log(spark, other).select("source").distinct().collect()} == {"history"}
+
+
+def test_history_is_rolled_up_once_for_a_batch_of_requests(spark, d):
+    plan = live.evaluate_incoming_sessions(spark, d)._jdf.queryExecution().executedPlan().toString()
+    assert "session_log" not in plan
