@@ -87,14 +87,14 @@ def stacked_loss_and_grads(params: list, X: np.ndarray, activations=ACTIVATIONS,
     if real is not None:
         diff = diff * real[:, :, None]
         n = real.sum(axis=1)[:, None, None]
-    losses = np.sum(diff ** 2 / (n * X.shape[-1]), axis=(1, 2))
+    losses = np.einsum("kbf,kbf->k", diff, diff) / (np.ravel(n) * X.shape[-1])
     grads = [None] * len(params)
-    d = 2.0 * diff / (n * X.shape[-1])
+    d, ones = diff * (2.0 / (n * X.shape[-1])), np.ones(X.shape[-2])
     for li in range(len(activations) - 1, -1, -1):
         if activations[li] == "relu":
             d = d * (zs[li] > 0)
         grads[2 * li] = np.matmul(d.transpose(0, 2, 1), hs[li])
-        grads[2 * li + 1] = d.sum(axis=1)
+        grads[2 * li + 1] = np.matmul(ones, d)  # a sum over the rows, much faster than sum() for so few columns
         if li > 0:
             d = np.matmul(d, params[2 * li])
     return losses, grads
@@ -105,10 +105,13 @@ def adam_epochs(params, m, v, t, shards, epochs, batch, lr, rngs, beta1=0.9, bet
 
     The arrays' leading axis has the K models of the first shard, then those of the second, and so on.
     Shards come with the largest first, so those that still have rows in a pass are always the first
-    ones. Small steps cost mostly their calls, and side by side all shards share them. Returns the steps
-    taken by each shard, too.
+    ones. Small steps cost mostly their calls, and side by side all shards share them; for the same reason
+    the numbers of all layers lie in one array, of which the layers are views. Returns the steps taken by
+    each shard, too.
     """
     k = params[0].shape[0] // len(shards)
+    p, m, v = (np.concatenate([a.reshape(len(a), -1) for a in arrays], axis=1) for arrays in (params, m, v))
+    layers = _layers_of(p, params)
     sizes = np.array([len(X) for X in shards])
     steps = -(-sizes // batch)
     taken = np.full(len(shards), t)
@@ -123,16 +126,20 @@ def adam_epochs(params, m, v, t, shards, epochs, batch, lr, rngs, beta1=0.9, bet
             left = sizes[:on] - start
             real = None if left.min() >= batch else np.repeat((np.arange(batch) < left[:, None]).astype(float), k, axis=0)
             now = slice(0, on * k)
-            _, g = stacked_loss_and_grads([p[now] for p in params], np.repeat(rows[:on, start:start + batch], k, axis=0), real=real)
-            tt = np.repeat(taken[:on], k).astype(float)
+            _, g = stacked_loss_and_grads([a[now] for a in layers], np.repeat(rows[:on, start:start + batch], k, axis=0), real=real)
+            g = np.concatenate([a.reshape(on * k, -1) for a in g], axis=1)
+            tt = np.repeat(taken[:on], k).astype(float)[:, None]
             root = np.sqrt(1 - beta2 ** tt)
-            rate = lr * root / (1 - beta1 ** tt)
-            for p, mi, vi, gi in zip(params, m, v, g, strict=True):
-                shape = (-1,) + (1,) * (gi.ndim - 1)
-                mi[now] = beta1 * mi[now] + (1 - beta1) * gi
-                vi[now] = beta2 * vi[now] + (1 - beta2) * gi * gi
-                p[now] -= rate.reshape(shape) * mi[now] / (np.sqrt(vi[now]) + eps * root.reshape(shape))
-    return params, m, v, taken
+            m[now] = beta1 * m[now] + (1 - beta1) * g
+            v[now] = beta2 * v[now] + (1 - beta2) * g * g
+            p[now] -= lr * root / (1 - beta1 ** tt) * m[now] / (np.sqrt(v[now]) + eps * root)
+    return layers, _layers_of(m, params), _layers_of(v, params), taken
+
+
+def _layers_of(numbers: np.ndarray, like: list) -> list:
+    """Views of each model's row of numbers in the shapes of `like`."""
+    ends = np.cumsum([a[0].size for a in like])
+    return [numbers[:, end - a[0].size:end].reshape(a.shape) for a, end in zip(like, ends, strict=True)]
 
 
 def _flatten(arrs) -> np.ndarray:

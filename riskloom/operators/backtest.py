@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from riskloom.operators.features import build_features
 from riskloom.operators.scoring import score_days
 from riskloom.operators.stats import roc_auc
 
+# Months tested side by side.
+TOGETHER = 4
 KEYS = ["month", "model_type"]
 SCORES = ("month date, model_type string, user_id string, date date, is_anomaly int, train_days long, "
           "risk double, risk_score double, risk_level string")
@@ -40,16 +45,25 @@ def monthly_metrics(scores: DataFrame) -> DataFrame:
 
 
 def walk_forward(spark: SparkSession, profile: DataFrame, work_dir: str) -> DataFrame:
-    """Metrics per month after the first and detector; every tested day's score is written to `work_dir`/scores."""
+    """Metrics per month after the first and detector; every tested day's score is written to `work_dir`/scores.
+
+    Some months are tested side by side: training has many short steps, which alone leave cores without work.
+    """
     features = usable_days(build_features(profile, "calendar", past_only=True))
     days = materialize(features.withColumn("month", F.trunc("date", "month")), f"{work_dir}/features")
     months = [r.month for r in days.select("month").distinct().orderBy("month").collect()]
-    for month in months[1:]:
+
+    def test(month) -> str:
         earlier = days.where(F.col("month") < F.lit(month))
         tested = days.where(F.col("month") == F.lit(month)).withColumn("train_days", F.lit(earlier.count()).cast("long"))
         forest, network, _ = fit_detectors(earlier, f"{work_dir}/{month}")
         both = day_scores(tested, forest).unionByName(day_scores(tested, network))
-        both.write.mode("append").parquet(f"{work_dir}/scores")
+        both.write.parquet(f"{work_dir}/scores/{month}")
+        return f"{work_dir}/scores/{month}"
+
     if len(months) < 2:
         return monthly_metrics(spark.createDataFrame([], SCORES))
-    return monthly_metrics(spark.read.schema(SCORES).parquet(f"{work_dir}/scores"))
+    # The latest months have most to learn from, so they start first.
+    with ThreadPoolExecutor(TOGETHER) as pool:
+        scores = list(pool.map(inheritable_thread_target(spark)(test), reversed(months[1:])))
+    return monthly_metrics(spark.read.schema(SCORES).parquet(*scores))

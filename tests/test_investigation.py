@@ -1,12 +1,14 @@
 """Jobs for looking into users and detectors, on small hand-made rows and against each other."""
 
 import datetime as dt
+from threading import Barrier
 
+from riskloom.operators import backtest
 from riskloom.operators.backtest import monthly_metrics
-from riskloom.plans import core, investigation, live, reports
+from riskloom.plans import core, inputs, investigation, live, reports
 from riskloom.sources.csv_log import CSV_COLUMNS, read_csv_log
 from riskloom.sources.store import LiveStore
-from riskloom.sources.tables import stable_work_dir
+from riskloom.sources.tables import new_work_dir, stable_work_dir
 
 SCORES = "bundle_id int, risk_score double, is_anomaly int"
 
@@ -93,3 +95,11 @@ def test_live_feed_adds_each_alert_once(spark, data_root):
     high = store.read_or_empty("scored", live._scored_schema()).where("risk_level = 'High'").count()
     assert first.count() == old + high
     assert live.live_alert_feed(spark, data).count() == old + high
+
+
+def test_months_are_tested_side_by_side(spark, data_root, monkeypatch):
+    d, two = f"{data_root}/sf0.001", Barrier(2, timeout=60)
+    saved = [inputs.saved_bundle(spark, d, i) for i in (inputs.FOREST_BUNDLE, inputs.AUTOENCODER_BUNDLE)]
+    monkeypatch.setattr(backtest, "fit_detectors", lambda earlier, work_dir: two.wait() >= 0 and (*saved, None))
+    days = inputs.profile(spark, d).where("month(date) < 4")
+    assert backtest.walk_forward(spark, days, new_work_dir(spark, "side-by-side")).count() == 4
