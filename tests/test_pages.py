@@ -1,13 +1,15 @@
 """The alert log of all jobs, and user pages with live requests."""
 
+import re
 from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
+from riskloom.operators.sessions import daily_profile
 from riskloom.plans import inputs, live, pages, reports, streams
-from riskloom.sources.schemas import ALERT_LOG
+from riskloom.sources.schemas import ALERT_LOG, SESSION_LOG
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +60,9 @@ def test_jobs_that_raise_alerts_run_side_by_side(spark, data_root, monkeypatch):
 def test_history_is_rolled_up_once_for_a_batch_of_requests(spark, d):
     plan = live.evaluate_incoming_sessions(spark, d)._jdf.queryExecution().executedPlan().toString()
     assert "session_log" not in plan
+
+
+def test_sessions_are_summed_up_without_sorting_them(spark):
+    catalog = spark.createDataFrame([("f", "Sales", "public")], "file_name string, owner_department string, sensitivity string")
+    plan = daily_profile(spark.createDataFrame([], SESSION_LOG), catalog)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"\w*Aggregate", plan)[-1] == "HashAggregate"
