@@ -1,5 +1,6 @@
 """The alert log of all jobs, and user pages with live requests."""
 
+import datetime as dt
 import re
 from threading import Barrier
 
@@ -66,3 +67,10 @@ def test_sessions_are_summed_up_without_sorting_them(spark):
     catalog = spark.createDataFrame([("f", "Sales", "public")], "file_name string, owner_department string, sensitivity string")
     plan = daily_profile(spark.createDataFrame([], SESSION_LOG), catalog)._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"\w*Aggregate", plan)[-1] == "HashAggregate"
+
+
+def test_pages_read_only_the_latest_active_days(spark):
+    day = lambda n: dt.date(2026, 1, n)
+    log = spark.createDataFrame([("a", day(n), i) for n in (1, 3, 8) for i in (0, 1)] + [("b", day(2), 0)], "user_id string, date date, session_id long")
+    kept = pages.recent_sessions_only(log, log.select("user_id", "date").distinct(), 2)
+    assert sorted((r.user_id, r.date.day) for r in kept.collect()) == [("a", 3), ("a", 3), ("a", 8), ("a", 8), ("b", 2)]
